@@ -41,3 +41,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Functions handed to pandas UDFs, UDTFs and ``applyInPandas`` may live in
+    this package; workers then need to import it.  The package is zipped on
+    the driver and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tributary_shipped", False):
+        return
+    import shutil
+    import tempfile
+
+    import tributary
+
+    package_dir = os.path.dirname(os.path.abspath(tributary.__file__))
+    base = os.path.join(tempfile.mkdtemp(prefix="tributary-pkg-"), "tributary")
+    archive = shutil.make_archive(base, "zip", os.path.dirname(package_dir), "tributary")
+    sc.addPyFile(archive)
+    sc._tributary_shipped = True
