@@ -60,21 +60,28 @@ def classify_arrivals(
         rows = rows.withColumn(BUCKET, arrival_bucket(F.col(arrival[0]), bucket_ms))
     t = F.col(time_ms)
 
-    # One row per bucket: the greatest time of all earlier buckets, and of all
-    # rows.  The table is small, so ordering it in one task is cheap.
-    per_bucket = rows.groupBy(BUCKET).agg(F.max(t).alias("_bucket_max"))
-
+    # Running maximum inside each bucket, and the bucket's own maximum, in one
+    # pass over rows sorted within the bucket.
     inside = Window.partitionBy(BUCKET).orderBy(*arrival).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    rows = rows.withColumn("_max_before_in_bucket", F.max(t).over(inside))
+    rows = rows.withColumn("_max_before_in_bucket", F.max(t).over(inside)).withColumn(
+        "_bucket_max", F.max(t).over(Window.partitionBy(BUCKET))
+    )
+
+    # One row per bucket: the greatest time of all earlier buckets, and of all
+    # rows.  The table has one row per bucket (bounded by the time span, not by
+    # the data volume), so ordering it in one task is cheap.  It is derived
+    # from the same bucket-partitioned rows, so both branches share one
+    # shuffle of the input.
+    per_bucket = rows.groupBy(BUCKET).agg(F.max("_bucket_max").alias("_bucket_max"))
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
         BUCKET,
         F.max("_bucket_max").over(earlier).alias("_max_before_bucket"),
         F.max("_bucket_max").over(Window.partitionBy()).alias("_max_overall"),
     )
-    rows = rows.join(carried, BUCKET, "left")
+    rows = rows.drop("_bucket_max").join(carried, BUCKET, "left")
 
     watermark = (
         F.greatest(F.lit(0).cast("bigint"), F.col("_max_before_bucket"), F.col("_max_before_in_bucket"))

@@ -1,4 +1,4 @@
-"""Locating the Parquet tables a job reads."""
+"""Locating and reading the Parquet tables a job reads."""
 
 from __future__ import annotations
 
@@ -10,5 +10,20 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read table ``name`` stored as ``<root>/<name>.parquet``.
+
+    A large table arrives as many file splits and is scanned by many tasks.
+    A table stored as fewer splits than the cluster has cores (for example one
+    small file with a single row group) would leave the parsing that follows
+    the scan to a few tasks, so its rows are first spread round-robin over
+    the default parallelism.  Large inputs are read as they are.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return spread_thin_input(spark, df)
+
+
+def spread_thin_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
