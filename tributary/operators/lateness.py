@@ -47,12 +47,15 @@ def classify_arrivals(
     delay_ms: int,
     grace_ms: int,
     bucket_ms: int = 1000,
+    initial_max_ms: int | None = None,
 ) -> DataFrame:
     """Add ``watermark_ms``, ``window_start_ms``, ``last_ms``, ``status`` and
     ``final_watermark_ms`` (the watermark after the last row).
 
     ``arrival`` lists the ordering columns; the first one must be the arrival
-    timestamp.  If ``rows`` already has the bucket column (for instance
+    timestamp.  ``initial_max_ms`` is the greatest event time seen before these
+    rows (carried between micro-batches of a stream).  If ``rows`` already has
+    the bucket column (for instance
     because the rows were de-duplicated inside the bucket partitioning) it is
     reused, and the window below needs no new shuffle.
     """
@@ -83,8 +86,14 @@ def classify_arrivals(
     )
     rows = rows.drop("_bucket_max").join(carried, BUCKET, "left")
 
+    carried_in = F.lit(initial_max_ms if initial_max_ms is not None else 0).cast("bigint")
     watermark = (
-        F.greatest(F.lit(0).cast("bigint"), F.col("_max_before_bucket"), F.col("_max_before_in_bucket"))
+        F.greatest(
+            F.lit(0).cast("bigint"),
+            carried_in,
+            F.col("_max_before_bucket"),
+            F.col("_max_before_in_bucket"),
+        )
         - delay_ms
     )
     start = window_start_ms(t, window_ms)
@@ -101,7 +110,7 @@ def classify_arrivals(
         )
         .withColumn(
             "final_watermark_ms",
-            F.greatest(F.lit(0).cast("bigint"), F.col("_max_overall")) - delay_ms,
+            F.greatest(F.lit(0).cast("bigint"), carried_in, F.col("_max_overall")) - delay_ms,
         )
         .drop("_max_before_in_bucket", "_max_before_bucket", "_max_overall")
     )
