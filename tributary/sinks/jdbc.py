@@ -26,13 +26,22 @@ def _execute(spark: SparkSession, url: str, sql: str, properties: dict[str, str]
         conn.close()
 
 
-def merge_sql(target: str, staging: str, key: str, columns: list[str]) -> str:
+def merge_sql(
+    target: str, staging: str, key: str, columns: list[str], casts: dict[str, str] | None = None
+) -> str:
+    """``MERGE`` from the staging table, whose columns Spark created quoted."""
+    casts = casts or {}
+
+    def src(c: str) -> str:
+        ref = f's."{c}"'
+        return f"CAST({ref} AS {casts[c]})" if c in casts else ref
+
     others = [c for c in columns if c != key]
-    sets = ", ".join(f"{c} = s.{c}" for c in others)
+    sets = ", ".join(f"{c} = {src(c)}" for c in others)
     cols = ", ".join(columns)
-    vals = ", ".join(f"s.{c}" for c in columns)
+    vals = ", ".join(src(c) for c in columns)
     return (
-        f"MERGE INTO {target} t USING {staging} s ON t.{key} = s.{key} "
+        f"MERGE INTO {target} t USING {staging} s ON t.{key} = {src(key)} "
         f"WHEN MATCHED THEN UPDATE SET {sets} "
         f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
     )
@@ -52,13 +61,22 @@ def upsert(
     properties: dict[str, str] | None = None,
     batch_size: int = 1000,
     statement: str = "merge",
+    casts: dict[str, str] | None = None,
 ) -> None:
-    """Upsert ``rows`` (one per ``key``) into ``table``."""
+    """Upsert ``rows`` (one per ``key``) into ``table``.
+
+    ``casts`` maps columns to the SQL types the target declares; strings are
+    staged with the database's default text type (which accepts nulls) and
+    cast in the merge.
+    """
     properties = dict(properties or {})
     staging = f"{table}_staging"
     rows.write.mode("overwrite").option("batchsize", batch_size).jdbc(url, staging, properties=properties)
     columns = rows.columns
-    sql = merge_sql(table, staging, key, columns) if statement == "merge" else replace_sql(table, staging, columns)
+    if statement == "merge":
+        sql = merge_sql(table, staging, key, columns, casts)
+    else:
+        sql = replace_sql(table, staging, columns)
     _execute(spark, url, sql, properties)
 
 
