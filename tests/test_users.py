@@ -62,3 +62,23 @@ def test_record_lines_print_nulls(spark, tmp_path):
     setup_tables(spark, root)
     lines = {(r.src_partition, r.src_offset): r.line for r in users.user_record_lines(spark, root).collect()}
     assert lines[(1, 1)] == "Info{userId=2, name='bo', sex='M', age=null, createTime=2000, updateTime=2000}"
+
+
+def test_previous_row_across_arrival_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.operators.ordering import previous_row_per_key
+
+    # Key "hot" spans many one-millisecond buckets, "cold" has gaps.
+    rows = [("hot", i, i * 3) for i in range(200)] + [("cold", i * 50, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, t bigint, v bigint").withColumn("ts", F.timestamp_millis("t"))
+    got = {
+        (r.k, r.t): (r.prior_v, r.is_first)
+        for r in previous_row_per_key(df, "k", ["ts", "t"], ["v"], bucket_ms=1).collect()
+    }
+    want = {}
+    for k in ("hot", "cold"):
+        seq = sorted((t, v) for kk, t, v in rows if kk == k)
+        for i, (t, v) in enumerate(seq):
+            want[(k, t)] = (seq[i - 1][1] if i else None, i == 0)
+    assert got == want

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.json_fields import integer_text, is_json_object, object_keys, with_text_fields
+from tributary.operators.ordering import previous_row_per_key
 from tributary.operators.topn import top_n, top_n_per_group
 from tributary.session import use_utc
 from tributary.sources.tables import read_table
@@ -86,16 +87,14 @@ def strict_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_prior(applied: DataFrame) -> DataFrame:
-    """Each applied record with the user's row just before it (``prior_*``)."""
-    w = Window.partitionBy("user_id").orderBy(*ARRIVAL)
-    prior = [F.lag(c).over(w).alias(f"prior_{c}") for c in COLUMNS[1:]]
-    return applied.select(
-        *RECORD_KEY,
-        *ARRIVAL[:1],
-        *COLUMNS,
-        (F.row_number().over(w) == 1).alias("is_insert"),
-        *prior,
-    )
+    """Each applied record with the user's row just before it (``prior_*``).
+
+    Records are ordered per user in arrival-time slices, so a user with a
+    large share of the records is spread over many tasks.
+    """
+    rows = applied.select(*RECORD_KEY, "broker_ts", *COLUMNS)
+    p = previous_row_per_key(rows, "user_id", ARRIVAL, COLUMNS[1:])
+    return p.withColumnRenamed("is_first", "is_insert")
 
 
 # ---------------------------------------------------------------- queries

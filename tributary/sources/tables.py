@@ -16,14 +16,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     A table stored as fewer splits than the cluster has cores (for example one
     small file with a single row group) would leave the parsing that follows
     the scan to a few tasks, so its rows are first spread round-robin over
-    the default parallelism.  Large inputs are read as they are.
+    the default parallelism.  Large inputs and tiny tables are read as they
+    are.
     """
     df = spark.read.parquet(table_path(root, name))
     return spread_thin_input(spark, df)
 
 
-def spread_thin_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread_thin_input(spark: SparkSession, df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread a scan of fewer splits than cores, unless the table is tiny.
+
+    Tiny tables (dimensions, side files) are cheaper to read in one task than
+    to shuffle.
+    """
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) < min_bytes:
+        return df
+    return df.repartition(cores)
