@@ -94,3 +94,32 @@ def test_counter_source_resumes_per_source(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in ticks.counter_source_read(spark, data_dir(ROOT)).collect())
     assert got == want
+
+
+def stage_text_by_hour(spark, landing, first_half):
+    df = spark.read.parquet(os.path.join(data_dir(ROOT), "text_lines.parquet"))
+    hours = sorted(r[0] for r in df.select(F.date_trunc("hour", "arrived_at")).distinct().collect())
+    half = len(hours) // 2
+    for h in hours[:half] if first_half else hours[half:]:
+        part = df.where(F.date_trunc("hour", "arrived_at") == F.lit(h))
+        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, h.strftime("%Y%m%dT%H")))
+
+
+def test_text_line_stream_reads_each_line_once(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stage_text_by_hour(spark, landing, True)
+    jobs.text_lines(spark, landing + "/*", out, ckpt, 1).awaitTermination()
+    stage_text_by_hour(spark, landing, False)
+    jobs.text_lines(spark, landing + "/*", out, ckpt, 1).awaitTermination()
+    cols = ["file_name", "line_no", "line"]
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select(*cols).collect())
+    want = sorted(tuple(r) for r in spark.read.parquet(os.path.join(data_dir(ROOT), "text_lines.parquet")).select(*cols).collect())
+    assert got == want
+
+
+def test_sql_projection_over_streaming_table(spark, tmp_path):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    run_twice(spark, "user_msgs", tmp_path, lambda src: jobs.user_sql_projection(spark, src, out, ckpt, 1))
+    got = sorted(map(repr, (tuple(r) for r in spark.read.parquet(out).collect())))
+    want = sorted(map(repr, (tuple(r) for r in users.user_sql_projection(spark, data_dir(ROOT)).collect())))
+    assert got == want

@@ -140,3 +140,32 @@ class CleaningStream:
             .trigger(availableNow=True)
             .start()
         )
+
+
+TICK_SCHEMA = "source_id int, n bigint, emitted_at timestamp"
+
+
+def tick_stream(spark: SparkSession, landing: str, max_files_per_trigger=None) -> DataFrame:
+    reader = spark.readStream.schema(TICK_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
+
+
+def union_tick_streams(spark: SparkSession, even_landing: str, odd_landing: str, out: str, checkpoint: str) -> StreamingQuery:
+    """Two tick streams merged into one; every row of both is kept."""
+    merged = tick_stream(spark, even_landing).unionByName(tick_stream(spark, odd_landing))
+    return _to_files(merged, out, checkpoint)
+
+
+def connect_audit_user_streams(spark: SparkSession, audit_landing: str, user_landing: str, out: str, checkpoint: str) -> StreamingQuery:
+    """Audit events and user records, each with its own mapper, as one tagged stream."""
+    from tributary.operators import routing
+    from tributary.plans import audit
+
+    a = audit.decode_audit(read_topic_stream(spark, audit_landing))
+    a = a.where(F.col("is_object") & F.col("dt").isNotNull()).select(*RECORD_KEY, F.col("type").alias("audit_type"))
+    u = users.decode_users(read_topic_stream(spark, user_landing))
+    u = u.where(F.col("is_object")).select(*RECORD_KEY, "user_id")
+    tagged = routing.connect(a, u, "side", "audit", "user").select("side", *RECORD_KEY, "audit_type", "user_id")
+    return _to_files(tagged, out, checkpoint)
