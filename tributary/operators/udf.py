@@ -23,6 +23,18 @@ from pyspark.sql.functions import pandas_udf, udtf
 from tributary.session import ship_package
 
 
+def python_parallelism(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread_for_python(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a frame of fewer partitions than cores before Python work on it."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def map_values(
     spark: SparkSession,
     fn: Callable,
@@ -63,7 +75,7 @@ def flat_map(
 
     spark.udtf.register(name, udtf(Rows, returnType=output_schema, useArrow=True))
     view = f"_{name}_input"
-    df.createOrReplaceTempView(view)
+    spread_for_python(spark, df).createOrReplaceTempView(view)
     kept = ", ".join(f"t.`{c}`" for c in keep)
     return spark.sql(f"SELECT {kept}, r.* FROM {view} t, LATERAL {name}(t.`{input_col}`) r")
 
@@ -76,7 +88,7 @@ def map_partitions(
 ) -> DataFrame:
     """``fn`` over the Arrow batches of each partition (setup once per partition)."""
     ship_package(spark)
-    return df.mapInPandas(fn, schema)
+    return spread_for_python(spark, df).mapInPandas(fn, schema)
 
 
 def reduce_groups(
@@ -95,13 +107,42 @@ def reduce_groups(
 def apply_groups(
     spark: SparkSession,
     df: DataFrame,
-    keys: list,
+    keys: list[str],
     fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
-    """``fn(key, rows)`` for each group; one group must fit in a task's memory."""
+    """``fn(key, rows)`` for each group; one group must fit in a task's memory.
+
+    Rows are hash-partitioned by the group keys and sorted within each
+    partition, so a group's rows are contiguous; Arrow batches then carry many
+    small groups at once instead of one group per call, and a group that
+    crosses a batch boundary is carried into the next batch.
+    """
     ship_package(spark)
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    # An explicit partition count keeps adaptive execution from coalescing a
+    # small shuffle into one Python task.
+    clustered = df.repartition(python_parallelism(spark), *keys).sortWithinPartitions(*keys)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            last_key = tuple(batch.iloc[-1][k] for k in keys)
+            at_last = (batch[keys] == pd.Series(last_key, index=keys)).all(axis=1)
+            carry, ready = batch[at_last], batch[~at_last]
+            outputs = [fn(k if isinstance(k, tuple) else (k,), g) for k, g in ready.groupby(keys, sort=False, dropna=False)]
+            if outputs:
+                yield pd.concat(outputs, ignore_index=True)
+        if carry is not None and not carry.empty:
+            yield pd.concat(
+                [fn(k if isinstance(k, tuple) else (k,), g) for k, g in carry.groupby(keys, sort=False, dropna=False)],
+                ignore_index=True,
+            )
+
+    return clustered.mapInPandas(run, schema)
 
 
 def window_bounds(time_col: str, seconds: int) -> Column:

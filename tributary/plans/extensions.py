@@ -30,7 +30,7 @@ def is_even(n, state):
 
 def udf_map(spark: SparkSession, root: str) -> DataFrame:
     """Counter ticks mapped by a caller's function and tested by a predicate."""
-    t = ticks.counter_source_read(spark, root)
+    t = udf.spread_for_python(spark, ticks.counter_source_read(spark, root))
     plus = udf.map_values(spark, add_one, "bigint")
     keep = udf.map_values(spark, is_even, "boolean")
     return t.select("source_id", "n", plus(F.col("n")).alias("mapped"), keep(F.col("n")).alias("kept"))
