@@ -79,7 +79,7 @@ def test_final_panes_equal_last_firings(spark):
 
 
 def model(rows, window_ms, delay_ms, grace_ms):
-    """Row-by-row reference: rows are (arrival order, event_ms)."""
+    """Row-by-row model: rows are (arrival order, event_ms)."""
     highest = None
     out = []
     for _, t in sorted(rows):

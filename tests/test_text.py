@@ -38,3 +38,15 @@ def test_split_keep_inner_drops_trailing_empties(spark):
         [],
         ["A", "B"],
     ]
+
+
+def test_line_files_round_trip(spark, tmp_path):
+    from tributary.sinks.files import write_text_parts
+    from tributary.sources.lines import read_line_files
+
+    # Lines made up for the test, including blank and padded ones.
+    lines = ["hello you", "", "  ", " padded ", "tab\there", "hello me"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    write_text_parts(df, str(tmp_path / "out"), parts=2)
+    back = read_line_files(spark, str(tmp_path / "out"))
+    assert sorted(r.line for r in back.collect()) == sorted(lines)

@@ -1,7 +1,7 @@
 """Writing rows one at a time through a caller's writer.
 
 The writer has ``open(partition_id, epoch_id) -> bool``, ``process(row)`` and
-``close(error)``, the contract of Structured Streaming's ``foreach`` sink, so
+``close(error)``, the interface of Structured Streaming's ``foreach`` sink, so
 one class serves batch frames (``write_rows``) and streams
 (``stream.writeStream.foreach(writer)``).  A connection is opened once per task
 and closed at its end.

@@ -32,8 +32,13 @@ def spread_thin_input(spark: SparkSession, df: DataFrame, min_bytes: int = SPREA
     Tiny tables (dimensions, side files) are cheaper to read in one task than
     to shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API read the table as it is.
+        return df
+    if splits >= cores:
         return df
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if int(str(size)) < min_bytes:

@@ -53,8 +53,9 @@ def text_line_stream(spark: SparkSession, landing: str, max_files_per_trigger=No
 
 def raw_line_stream(spark: SparkSession, folder: str, line_sep: str = "\n") -> DataFrame:
     """Plain text files in ``folder`` as a stream of ``(file_name, line)``."""
-    lines = spark.readStream.option("lineSep", line_sep).text(folder)
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    from tributary.sources.lines import stream_line_files
+
+    return stream_line_files(spark, folder, line_sep)
 
 
 def text_lines(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
