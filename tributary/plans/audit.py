@@ -45,11 +45,12 @@ def landed_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_audit(records: DataFrame) -> DataFrame:
     """Decoded fields of each row and a reject reason (null when usable)."""
-    decoded = (
-        with_text_fields(records.select(*RECORD_KEY, "broker_ts", "value"), "value", ["dt", "type", "area"])
-        .withColumn("is_object", is_json_object(F.col("value")))
-        .withColumn("event_ms", lenient_epoch_ms(F.col("dt")))
-    )
+    fields = with_text_fields(records.select(*RECORD_KEY, "broker_ts", "value"), "value", ["dt", "type", "area"])
+    # The event time is computed in a one-element generator so that filters
+    # on it are not pushed below it and the time is parsed once per row.
+    decoded = fields.select(
+        "*", F.explode(F.array(lenient_epoch_ms(F.col("dt")))).alias("event_ms")
+    ).withColumn("is_object", is_json_object(F.col("value")))
     reason = (
         F.when(F.col("value").isNull(), "null_value")
         .when(~F.col("is_object"), "bad_json")
@@ -78,9 +79,18 @@ def valid_rows(landed: DataFrame) -> DataFrame:
     are shuffled.  The watermark window and the per-bucket maximum that
     follow are clustered on the same bucket, so they reuse this one shuffle.
     """
+    # json_tuple yields no fields unless the payload is one JSON object, so a
+    # present dt already implies an object and the payload is not parsed a
+    # second time to check it.
+    usable = (
+        F.col("dt").isNotNull()
+        & (F.col("event_ms") != 0)
+        & F.col("type").isNotNull()
+        & F.col("area").isNotNull()
+    )
     narrow = (
         decode_audit(landed)
-        .where(F.col("reason").isNull())
+        .where(usable)
         .select(
             lateness.arrival_bucket(F.col("broker_ts"), BUCKET_MS).alias(lateness.BUCKET),
             *RECORD_KEY,
