@@ -50,3 +50,11 @@ def test_line_files_round_trip(spark, tmp_path):
     write_text_parts(df, str(tmp_path / "out"), parts=2)
     back = read_line_files(spark, str(tmp_path / "out"))
     assert sorted(r.line for r in back.collect()) == sorted(lines)
+
+
+def test_count_lines(spark):
+    from tributary.plans.keyed import parse_count_line
+
+    df = spark.createDataFrame([("1",), ("2",), ("x",), ("",)], "line string")
+    got = [tuple(r) for r in df.select(*parse_count_line(F.col("line"))).collect()]
+    assert got == [(1, 1, True), (1, 2, True), (None, None, False), (None, None, False)]

@@ -49,19 +49,22 @@ def arrival_order(prefix: str = "") -> list[Column]:
 
 
 def read_topic_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, dedupe: bool = True
 ) -> DataFrame:
     """Landed topic files in ``folder`` as a stream of distinct records.
 
     Offsets of consumed files live in the query's checkpoint, so a restarted
     query resumes after the last file it finished.  Copies of a record have the
     same broker time, which lets the de-duplication state expire with the
-    watermark instead of growing forever.
+    watermark instead of growing forever.  With ``dedupe=False`` the landed
+    rows are returned as they are, for callers that set their own watermark.
     """
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(folder)
+    if not dedupe:
+        return stream
     return stream.withWatermark("broker_ts", "10 minutes").dropDuplicates(
         RECORD_KEY + ["broker_ts"]
     )
