@@ -123,3 +123,15 @@ def test_sql_projection_over_streaming_table(spark, tmp_path):
     got = sorted(map(repr, (tuple(r) for r in spark.read.parquet(out).collect())))
     want = sorted(map(repr, (tuple(r) for r in users.user_sql_projection(spark, data_dir(ROOT)).collect())))
     assert got == want
+
+
+def test_keyed_span_stream_counts_within_batch_totals(spark, tmp_path):
+    from tributary.plans import keyed
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    spark.read.parquet(os.path.join(data_dir(ROOT), "keyed_lines.parquet")).write.parquet(landing)
+    jobs.keyed_span_stream(spark, landing, out, str(tmp_path / "ckpt")).awaitTermination()
+    p = keyed.parsed_ok(spark, data_dir(ROOT)).withColumn("w", F.floor(F.col("ms") / 3000).cast("bigint") * 3000)
+    totals = {(r.key, r.w): r["count"] for r in p.groupBy("key", "w").count().collect()}
+    got = spark.read.parquet(out).collect()
+    assert got and all(r.row_count <= totals[(r.key, int(r.window_start.timestamp() * 1000))] for r in got)

@@ -170,3 +170,32 @@ def connect_audit_user_streams(spark: SparkSession, audit_landing: str, user_lan
     u = u.where(F.col("is_object")).select(*RECORD_KEY, "user_id")
     tagged = routing.connect(a, u, "side", "audit", "user").select("side", *RECORD_KEY, "audit_type", "user_id")
     return _to_files(tagged, out, checkpoint)
+
+
+KEYED_LINE_SCHEMA = "line_id bigint, arrived_at timestamp, line string"
+
+
+def keyed_span_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
+    """Per key and 3-second event-time window: count, earliest and latest time.
+
+    Spark's 10 s watermark closes a window in append mode; rows behind it are
+    discarded.  Spark advances the watermark between micro-batches, so within
+    one batch it can keep a row the row-by-row rule would discard.
+    """
+    from tributary.plans import keyed
+
+    reader = spark.readStream.schema(KEYED_LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.parquet(landing)
+    key, ms, ok = keyed.parse_key_millis(F.col("line"))
+    rows = raw.select(key.alias("key"), ms.alias("ms"), ok.alias("ok")).where("ok")
+    timed = rows.withColumn("event_time", F.timestamp_millis("ms")).withWatermark("event_time", "10 seconds")
+    spans = timed.groupBy("key", F.window("event_time", "3 seconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("ms").alias("earliest_ms"), F.max("ms").alias("latest_ms")
+    )
+    return _to_files(
+        spans.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count", "earliest_ms", "latest_ms"),
+        out,
+        checkpoint,
+    )
