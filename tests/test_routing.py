@@ -47,3 +47,17 @@ def test_streaming_union_keeps_every_row(spark, tmp_path):
     jobs.union_tick_streams(spark, even_dir, odd_dir, out, str(tmp_path / "ckpt")).awaitTermination()
     got = sorted(map(tuple, spark.read.parquet(out).collect()))
     assert got == sorted(map(tuple, ticks.union_tick_streams(spark, data_dir(ROOT)).collect()))
+
+
+def test_grid_totals_cover_the_grid_and_match_the_report(spark):
+    from tributary.plans import audit, topics
+
+    root = data_dir(ROOT)
+    totals = {(r.area, r.type): (r.events, r.windows) for r in topics.audit_grid_totals(spark, root).collect()}
+    grid = {(r.area, r.type) for r in topics.area_type_grid(spark, root).collect()}
+    assert set(totals) == grid
+    brute = {}
+    for r in audit.audit_minute_report(spark, root).collect():
+        e, w = brute.get((r.area, r.type), (0, 0))
+        brute[(r.area, r.type)] = (e + r["count"], w + 1)
+    assert all(totals[c] == brute.get(c, (0, 0)) for c in grid)

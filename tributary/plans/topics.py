@@ -78,3 +78,21 @@ def area_type_grid(spark: SparkSession, root: str) -> DataFrame:
     areas = read_table(spark, root, "region_polls").where(F.col("area").isNotNull()).select("area").distinct()
     types = audit.audit_valid_events(spark, root).select("type").distinct()
     return F.broadcast(areas).crossJoin(types)
+
+
+def audit_grid_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted audit events per (area, type) cell of the report frame, 0 for empty cells.
+
+    The report's final pane counts are summed per cell (a partial aggregation,
+    so a hot cell costs one row per task) and joined to the small grid.
+    """
+    totals = audit.audit_minute_report(spark, root).groupBy("area", "type").agg(
+        F.sum("count").alias("events"), F.count(F.lit(1)).alias("windows")
+    )
+    grid = area_type_grid(spark, root)
+    return grid.join(totals, ["area", "type"], "left").select(
+        "area",
+        "type",
+        F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce("windows", F.lit(0)).cast("bigint").alias("windows"),
+    )
