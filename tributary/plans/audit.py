@@ -194,6 +194,7 @@ def late_lines(classified_rows: DataFrame) -> DataFrame:
 
 
 def audit_late_log(spark: SparkSession, root: str) -> DataFrame:
+    """Too-late audit events as tab-separated lines for the late-data topic."""
     return late_lines(classified(spark, root))
 
 
@@ -213,6 +214,7 @@ def report_documents(report: DataFrame) -> DataFrame:
 
 
 def audit_report_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One search document per report window, keyed so a later firing replaces it."""
     return report_documents(audit_minute_report(spark, root))
 
 

@@ -60,6 +60,7 @@ def split_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def map_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Whitespace tokens of all lines produced by a caller's per-partition function."""
     lines = text.lines(spark, root).select("file_name", "line_no", "line")
     return udf.map_partitions(spark, lines, split_partition, "file_name string, line_no bigint, token string")
 

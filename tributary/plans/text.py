@@ -47,6 +47,7 @@ def count_words(text: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each lower-case word over all landed lines."""
     return count_words(lines(spark, root))
 
 

@@ -25,6 +25,7 @@ def counter_source_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tick_map_project(spark: SparkSession, root: str) -> DataFrame:
+    """Each tick with its value plus one and a ``str_`` text label."""
     t = counter_source_read(spark, root)
     return t.select(
         "source_id",
@@ -39,6 +40,7 @@ def even(n):
 
 
 def tick_even_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Only the ticks whose value is even."""
     return counter_source_read(spark, root).where(even(F.col("n")))
 
 
@@ -59,6 +61,7 @@ def tick_parity_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tick_replicate(spark: SparkSession, root: str, consumers: int = 4) -> DataFrame:
+    """One copy of every tick for each of ``consumers`` consumers."""
     t = counter_source_read(spark, root).select("source_id", "n")
     return routing.replicate(t, consumers).withColumn("consumer", F.col("consumer").cast("int"))
 
@@ -70,10 +73,12 @@ def tumbling(df: DataFrame, time_col: str, seconds: int, keys: list[str], agg) -
 
 
 def tick_window_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of tick values per source and 5-second window of emission time."""
     return tumbling(counter_source_read(spark, root), "emitted_at", 5, ["source_id"], F.sum("n").alias("total"))
 
 
 def tick_window_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of ticks per source and 5-second window, with the window bounds."""
     return tumbling(
         counter_source_read(spark, root), "emitted_at", 5, ["source_id"], F.count(F.lit(1)).alias("tick_count")
     )

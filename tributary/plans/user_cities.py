@@ -43,18 +43,22 @@ def join_users_cities(
 
 
 def user_city_inner_join(spark: SparkSession, root: str) -> DataFrame:
+    """Current users paired with each of their side-file cities."""
     return join_users_cities(current_users(spark, root), city_rows(spark, root), "inner")
 
 
 def user_city_left_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every current user with its cities, users without a city kept with a null city."""
     return join_users_cities(current_users(spark, root), city_rows(spark, root), "left")
 
 
 def user_city_right_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every side-file city row with its user's current name, null when the user never sent a record."""
     return join_users_cities(current_users(spark, root), city_rows(spark, root), "right")
 
 
 def user_city_full_join(spark: SparkSession, root: str) -> DataFrame:
+    """Users and cities matched where possible, unmatched rows of both sides kept."""
     return join_users_cities(current_users(spark, root), city_rows(spark, root), "full")
 
 
