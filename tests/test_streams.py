@@ -135,3 +135,18 @@ def test_keyed_span_stream_counts_within_batch_totals(spark, tmp_path):
     totals = {(r.key, r.w): r["count"] for r in p.groupBy("key", "w").count().collect()}
     got = spark.read.parquet(out).collect()
     assert got and all(r.row_count <= totals[(r.key, int(r.window_start.timestamp() * 1000))] for r in got)
+
+
+def test_sliding_word_count_stream_emits_exact_closed_windows(spark, tmp_path):
+    from tributary.plans import text
+
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    df = spark.read.parquet(os.path.join(data_dir(ROOT), "text_lines.parquet"))
+    slice_of = F.floor(F.unix_seconds("arrived_at") / 2)
+    for (s,) in sorted(df.select(slice_of).distinct().collect()):
+        df.where(slice_of == s).coalesce(1).write.parquet(os.path.join(landing, f"slice={s}"))
+    jobs.sliding_word_counts(spark, landing + "/*", out, ckpt, lateness="1 second", max_files_per_trigger=1).awaitTermination()
+    batch = {(r.window_start, r.word): r["count"] for r in text.sliding_word_count(spark, data_dir(ROOT)).collect()}
+    got = spark.read.parquet(out).collect()
+    assert got
+    assert all(batch[(r.window_start, r.word)] == r["count"] for r in got)

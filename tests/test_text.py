@@ -58,3 +58,13 @@ def test_count_lines(spark):
     df = spark.createDataFrame([("1",), ("2",), ("x",), ("",)], "line string")
     got = [tuple(r) for r in df.select(*parse_count_line(F.col("line"))).collect()]
     assert got == [(1, 1, True), (1, 2, True), (None, None, False), (None, None, False)]
+
+
+def test_observed_line_count_equals_table_rows(spark, tmp_path):
+    from tests.conftest import data_dir
+    from tributary.plans import text
+
+    root = data_dir("sf0.001")
+    got = text.observe_line_count(spark, root, str(tmp_path / "lines")).first().line_count
+    assert got == text.lines(spark, root).count()
+    assert spark.read.option("lineSep", "\n").text(str(tmp_path / "lines")).count() == got
