@@ -70,29 +70,32 @@ def test_cleaning_stream(spark, tmp_path):
 
 
 def test_counter_source_resumes_per_source(spark, tmp_path):
-    src = os.path.join(data_dir(ROOT), "counter_ticks.parquet")
-    ids = sorted(r[0] for r in spark.read.parquet(src).select("source_id").distinct().collect())
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    ticks_path = os.path.join(data_dir(ROOT), "counter_ticks.parquet")
+    all_ticks = spark.read.parquet(ticks_path)
+    ids = sorted(r[0] for r in all_ticks.select("source_id").distinct().collect())
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # The first ticks of each source land first; the rest arrive after a stop.
+    all_ticks.where(F.col("n") <= 10).write.parquet(os.path.join(landing, "first"))
 
-    def run(per_batch):
+    def run():
         q = (
-            counter_stream(spark, src, ids, per_batch)
+            counter_stream(spark, landing, ids)
             .writeStream.format("parquet")
             .option("path", out)
             .option("checkpointLocation", ckpt)
             .trigger(processingTime="0 seconds")
             .start()
         )
-        return q
-
-    q = run(7)
-    q.processAllAvailable()
-    q.stop()
-    q = run(1000)
-    q.processAllAvailable()
-    q.stop()
+        q.processAllAvailable()
+        q.stop()
+
+    run()
+    first = spark.read.parquet(out).count()
+    all_ticks.where(F.col("n") > 10).write.parquet(os.path.join(landing, "rest"))
+    run()
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in ticks.counter_source_read(spark, data_dir(ROOT)).collect())
+    assert 0 < first < len(want)
     assert got == want
 
 

@@ -30,7 +30,6 @@ class CounterTicksReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
         self.sources = [int(s) for s in options["sources"].split(",")]
-        self.ticks_per_batch = int(options.get("ticksPerBatch", "100000"))
 
     def initialOffset(self) -> dict:
         return {str(s): 0 for s in self.sources}
@@ -46,13 +45,10 @@ class CounterTicksReader(DataSourceStreamReader):
         grouped = table.group_by("source_id").aggregate([("n", "max")])
         return {str(s): int(m) for s, m in zip(grouped["source_id"].to_pylist(), grouped["n_max"].to_pylist())}
 
-    def latestOffset(self, start: dict | None = None, limit=None) -> dict:
+    def latestOffset(self) -> dict:
+        """Every source's last landed tick; the next batch reads up to it."""
         landed = self._landed_max()
-        current = start or self.initialOffset()
-        return {
-            s: min(landed.get(s, 0), current.get(s, 0) + self.ticks_per_batch) if landed.get(s, 0) > current.get(s, 0) else current.get(s, 0)
-            for s in map(str, self.sources)
-        }
+        return {s: landed.get(s, 0) for s in map(str, self.sources)}
 
     def partitions(self, start: dict, end: dict) -> list[SourceRange]:
         return [SourceRange(int(s), start.get(s, 0), end[s]) for s in end if end[s] > start.get(s, 0)]
@@ -67,6 +63,10 @@ class CounterTicksReader(DataSourceStreamReader):
             & (pc.field("n") <= partition.end)
         )
         table = ds.dataset(self.path, format="parquet").to_table(columns=["source_id", "n", "emitted_at"], filter=f)
+        emitted = table["emitted_at"]
+        if emitted.type.tz is None:
+            # Spark's default INT96 timestamps read back without a zone; they hold UTC.
+            table = table.set_column(2, "emitted_at", pc.assume_timezone(emitted, "UTC"))
         seen = set()
         for row in zip(*(table[c].to_pylist() for c in ("source_id", "n", "emitted_at"))):
             if row[1] not in seen:
@@ -89,7 +89,7 @@ class CounterTicksSource(DataSource):
         return CounterTicksReader(self.options)
 
 
-def counter_stream(spark, path: str, sources: list[int], ticks_per_batch: int = 100000):
+def counter_stream(spark, path: str, sources: list[int]):
     from tributary.session import ship_package
 
     ship_package(spark)
@@ -98,6 +98,5 @@ def counter_stream(spark, path: str, sources: list[int], ticks_per_batch: int =
         spark.readStream.format("counter_ticks")
         .option("path", path)
         .option("sources", ",".join(map(str, sources)))
-        .option("ticksPerBatch", str(ticks_per_batch))
         .load()
     )
