@@ -42,7 +42,7 @@ def test_topic_records_stream(spark, tmp_path):
 
 
 def test_user_table_sync_stream(spark, tmp_path):
-    sync = UserTableSync(spark, str(tmp_path / "table"))
+    sync = UserTableSync(spark, str(tmp_path / "table"), compact_every=2)
     ckpt = str(tmp_path / "ckpt")
     run_twice(spark, "user_msgs", tmp_path, lambda src: sync.start(src, ckpt, 1))
     got = sorted(tuple(r) for r in sync.table().collect())

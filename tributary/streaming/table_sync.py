@@ -1,11 +1,13 @@
 """The user table kept in step with the user stream.
 
 Each micro-batch is reduced to the last record per user (by arrival) and
-merged into the table: users in the batch get their whole new row, others
-keep theirs.  The table is a Parquet folder versioned by batch id; a retried
-batch rebuilds the same version from the same previous one, so replays leave
-the table unchanged.  ``jdbc`` sends the same per-batch reduction to a
-database table through a staged ``MERGE`` instead.
+written as a delta of its own, so a batch costs work in proportion to the
+batch, not to the table.  Every ``compact_every`` batches the deltas are folded
+into a new base; reading the table takes, per user, the row of the latest
+arrival over the base and the deltas after it (merge on read).  Deltas and
+bases are written per batch id with overwrite, so a retried or replayed batch
+leaves the table unchanged.  ``jdbc_target`` sends the same per-batch
+reduction to a database table through a staged ``MERGE`` as well.
 """
 
 from __future__ import annotations
@@ -26,11 +28,21 @@ ROW_SCHEMA = (
 
 
 class UserTableSync:
-    def __init__(self, spark: SparkSession, table_root: str, strict: bool = False, jdbc_target: dict | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        table_root: str,
+        strict: bool = False,
+        jdbc_target: dict | None = None,
+        compact_every: int = 10,
+    ):
         self.spark = spark
         self.root = table_root.rstrip("/")
+        self.deltas = f"{self.root}/deltas"
+        self.bases = f"{self.root}/bases"
         self.strict = strict
         self.jdbc_target = jdbc_target
+        self.compact_every = compact_every
 
     def applied(self, batch: DataFrame) -> DataFrame:
         decoded = users.decode_users(batch.distinct())
@@ -39,25 +51,43 @@ class UserTableSync:
             ok = ok.where(F.size("missing") == 0)
         return ok
 
+    @staticmethod
+    def latest(rows: DataFrame) -> DataFrame:
+        """Per user, the row with the greatest arrival."""
+        return rows.groupBy("user_id").agg(
+            F.max_by(F.struct(*users.COLUMNS[1:], "_arrival"), "_arrival").alias("r")
+        ).select("user_id", "r.*")
+
+    def _merged(self, below: int) -> DataFrame:
+        """The table as of all batches below ``below``."""
+        spark = self.spark
+        base = state.latest_version_before(spark, self.bases, below)
+        parts = [state.read_version(spark, self.bases, base, "rows")] if base is not None else []
+        start = -1 if base is None else base
+        parts += [
+            state.read_version(spark, self.deltas, n, "rows")
+            for n in state.committed_versions(spark, self.deltas)
+            if start < n < below
+        ]
+        if not parts:
+            return spark.createDataFrame([], ROW_SCHEMA)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return self.latest(rows)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         users.use_utc(spark)
-        latest = self.applied(batch).groupBy("user_id").agg(
-            F.max_by(F.struct(*users.COLUMNS[1:], F.struct(*ARRIVAL).alias("_arrival")), F.struct(*ARRIVAL)).alias("r")
-        ).select("user_id", "r.*")
-        prev = state.latest_version_before(spark, self.root, batch_id)
-        table = (
-            state.read_version(spark, self.root, prev, "rows")
-            if prev is not None
-            else spark.createDataFrame([], ROW_SCHEMA)
-        )
-        # A record from an earlier batch never arrives after one of this batch,
-        # so the batch's row replaces the stored one.
-        kept = table.join(latest.select("user_id"), "user_id", "left_anti")
-        state.write_version(kept.unionByName(latest), self.root, batch_id, "rows")
-        state.mark_committed(spark, self.root, batch_id)
+        rows = self.applied(batch).select(*users.COLUMNS, F.struct(*ARRIVAL).alias("_arrival"))
+        delta = self.latest(rows)
+        state.write_version(delta, self.deltas, batch_id, "rows")
+        state.mark_committed(spark, self.deltas, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            state.write_version(self._merged(batch_id + 1), self.bases, batch_id, "rows")
+            state.mark_committed(spark, self.bases, batch_id)
         if self.jdbc_target:
-            jdbc.upsert(spark, latest.select(*users.COLUMNS), key="user_id", **self.jdbc_target)
+            jdbc.upsert(spark, delta.select(*users.COLUMNS), key="user_id", **self.jdbc_target)
 
     def start(self, landing: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         stream = read_topic_stream(self.spark, landing, max_files_per_trigger)
@@ -69,5 +99,4 @@ class UserTableSync:
         )
 
     def table(self) -> DataFrame:
-        last = state.latest_version_before(self.spark, self.root, 1 << 62)
-        return state.read_version(self.spark, self.root, last, "rows").select(*users.COLUMNS)
+        return self._merged(1 << 62).select(*users.COLUMNS)
