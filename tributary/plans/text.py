@@ -76,7 +76,7 @@ def observe_line_count(spark: SparkSession, root: str, out: str | None = None) -
     out = out or scratch_path(spark, "observed-lines")
     metric = Observation("line_count")
     observed = lines(spark, root).select("line").observe(metric, F.count(F.lit(1)).alias("line_count"))
-    observed.write.mode("overwrite").option("lineSep", "\n").text(out)
+    observed.write.mode("errorifexists").option("lineSep", "\n").text(out)
     total = metric.get["line_count"]
     return spark.range(1).select(F.lit(total).cast("bigint").alias("line_count"))
 

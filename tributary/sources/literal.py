@@ -14,5 +14,5 @@ def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
 def literal_stream(spark: SparkSession, rows: list[tuple], schema: str, folder: str) -> DataFrame:
     """The rows as a finite stream: staged as Parquet in ``folder`` and read as a
     streaming source; run the query with ``trigger(availableNow=True)``."""
-    literal_table(spark, rows, schema).write.mode("overwrite").parquet(os.path.join(folder, "part-0"))
+    literal_table(spark, rows, schema).write.mode("errorifexists").parquet(os.path.join(folder, "part-0"))
     return spark.readStream.schema(schema).parquet(os.path.join(folder, "part-0"))
