@@ -53,3 +53,14 @@ def test_scan_reads_only_needed_columns(spark):
     df = user_cities.user_city_lookup_lines(spark, data_dir("sf0.001"))
     p = plan(df)
     assert "ReadSchema: struct<user_id:bigint,city:string>" in p
+
+
+def test_side_file_broadcast_only_under_the_size_bound(spark):
+    from tributary.operators.joins import broadcast_if_small, estimated_bytes
+
+    lookup = user_cities.city_lookup(spark, data_dir("sf0.001"))
+    assert estimated_bytes(lookup) > 0
+    hinted = broadcast_if_small(lookup)
+    refused = broadcast_if_small(lookup, max_bytes=1)
+    assert "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString() or "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in refused._jdf.queryExecution().logical().toString().lower()
