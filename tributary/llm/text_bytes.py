@@ -81,3 +81,17 @@ def gram_windows(
                 mixed = (key ^ (key >> np.uint32(15))) * np.uint32(0x9E3779B1 + 2 * k)
                 found.append((mixed >> np.uint32(32 - bits), ok))
         yield begin, found
+
+
+def count_words(column: pa.Array) -> np.ndarray:
+    """The number of runs of characters other than white space in each text."""
+    data, offsets = text_buffer(column)
+    counts = np.zeros(len(offsets) - 1)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[offsets] = True
+    for begin in range(0, len(data), WINDOW):
+        space = IS_SPACE[data[max(0, begin - 1) : begin + WINDOW]]
+        before = space[:-1] if begin else np.concatenate([[True], space[:-1]])
+        here = space[1:] if begin else space
+        row_sums(~here & (before | starts[begin : begin + len(here)]), begin, offsets, counts)
+    return counts.astype(np.int64)
