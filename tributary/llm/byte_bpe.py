@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from functools import lru_cache
 
 import ahocorasick
@@ -28,7 +29,7 @@ from tributary.sources.tables import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces and token pairs that a Python worker remembers, and the longest piece worth it.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 REMEMBERED_PAIRS = 1_000_000
 LONGEST_REMEMBERED = 48
 
@@ -44,18 +45,21 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, rank))
         self.automaton.make_automaton()
-        self.shorter: dict[int, int | None] = {}
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
+        self.shorter: dict[int, int] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.known = _Pieces(self)
 
     def merged(self, piece: bytes) -> list[bytes]:
         """Merge pairs by rank until none is left; meant for short byte strings."""
+        rank, none = self.ranks.get, len(self.ranks)
         parts = [piece[i : i + 1] for i in range(len(piece))]
         while len(parts) > 1:
-            found = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
-            at = min(range(len(found)), key=found.__getitem__)
-            if found[at] == len(self.ranks):
+            found = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+            best = min(found)
+            if best == none:
                 break
+            at = found.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
@@ -70,37 +74,45 @@ class ByteBpe:
             self.pairs[left, right] = known
         return known
 
-    def next_shorter(self, token: int) -> int | None:
-        """The longest token that is a proper prefix of this one."""
-        if token not in self.shorter:
-            text = self.tokens[token]
-            self.shorter[token] = next((self.ranks[text[:k]] for k in range(len(text) - 1, 0, -1) if text[:k] in self.ranks), None)
-        return self.shorter[token]
+    def next_shorter(self, token: int) -> int:
+        """The longest token that is a proper prefix of this one, or -1."""
+        text, ranks = self.tokens[token], self.ranks
+        found = next((ranks[text[:k]] for k in range(len(text) - 1, 0, -1) if text[:k] in ranks), -1)
+        self.shorter[token] = found
+        return found
 
     def encode_piece(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        longest = [0] * len(piece)
+        size, lengths, pairs, shorter = len(piece), self.lengths, self.pairs, self.shorter
+        longest = [0] * size
         for end, (back, token) in self.automaton.iter(piece.decode("latin-1")):
             longest[end - back] = token
-        open_ends = bytearray(b"\1") * (len(piece) + 1)
+        open_ends = bytearray(b"\1") * (size + 1)
         out: list[int] = []
-        at, token = 0, longest[0]
-        while at < len(piece):
-            end = at + len(self.tokens[token])
-            if open_ends[end] and (not out or self.compatible(out[-1], token)):
-                out.append(token)
-                at = end
-                if at < len(piece):
-                    token = longest[at]
-                continue
-            smaller = self.next_shorter(token)
+        at, token, last = 0, longest[0], -1
+        while at < size:
+            end = at + lengths[token]
+            if open_ends[end]:
+                fits = last < 0 or pairs.get((last, token))
+                if fits is None:
+                    fits = self.compatible(last, token)
+                if fits:
+                    out.append(token)
+                    last, at = token, end
+                    if at < size:
+                        token = longest[at]
+                    continue
+            smaller = shorter.get(token)
             if smaller is None:
+                smaller = self.next_shorter(token)
+            if smaller < 0:
                 # Nothing that may stand here leads on, so no token may end here.
                 open_ends[at] = 0
                 token = out.pop()
-                at -= len(self.tokens[token])
+                at -= lengths[token]
+                last = out[-1] if out else -1
             else:
                 token = smaller
         return out
@@ -114,15 +126,24 @@ class ByteBpe:
 
 
 class _Pieces(dict):
-    """Encoded pieces by their text; encodes what it does not have."""
+    """Encoded pieces by their text; encodes what it does not have.
+
+    When full, it sets its entries aside and takes back those that are asked
+    for again, so frequent pieces stay.
+    """
 
     def __init__(self, codec: ByteBpe) -> None:
         self.codec = codec
+        self.aside: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.codec.encode_piece(piece.encode()), "<u4").tobytes()
+        ids = self.aside.get(piece)
+        if ids is None:
+            found = self.codec.encode_piece(piece.encode())
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_PIECES:
+                self.aside = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
