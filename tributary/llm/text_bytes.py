@@ -95,3 +95,49 @@ def count_words(column: pa.Array) -> np.ndarray:
         here = space[1:] if begin else space
         row_sums(~here & (before | starts[begin : begin + len(here)]), begin, offsets, counts)
     return counts.astype(np.int64)
+
+
+def slices(rows: int, offsets: np.ndarray, most: int = 4 * WINDOW) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with up to ``most`` bytes of text together, or a single longer row."""
+    begin = 0
+    while begin < rows:
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + most, "right")) - 1)
+        yield begin, min(end, rows)
+        begin = end
+
+
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of some text and the byte at which each starts. A-Z count as a-z.
+
+    Texts that lie end to end must be separated by white space.
+    """
+    hashes, places, begin = [], [], 0
+    while begin < len(data):
+        end = min(begin + WINDOW, len(data))
+        if end < len(data):
+            gaps = np.flatnonzero(IS_SPACE[data[begin:end]])
+            while not len(gaps) and end < len(data):
+                more = min(end + WINDOW, len(data))
+                gaps, end = np.flatnonzero(IS_SPACE[data[end:more]]) + end - begin, more
+            end = begin + int(gaps[-1]) + 1 if len(gaps) else end
+        part = LOWER[data[begin:end]]
+        inside = ~IS_SPACE[part]
+        starts = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1]]))
+        if len(starts):
+            lengths = np.diff(np.append(starts, len(part)))
+            place = np.arange(starts[0], len(part)) - np.repeat(starts, lengths)
+            powers = np.cumprod(np.full(int(lengths.max()), 0x9E3779B97F4A7C15, np.uint64))
+            value = (part[starts[0] :].astype(np.uint64) + np.uint64(1)) * inside[starts[0] :] * powers[place]
+            hashes.append(mix(np.add.reduceat(value, starts - starts[0])))
+            places.append(starts + begin)
+        begin = end
+    if not hashes:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values so that every input bit reaches the top bits."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
