@@ -154,7 +154,7 @@ def near_duplicate_groups(
         .where(similar("mine", "text"))
         .select("a", F.col("id").alias("b"))
     )
-    groups = connected_components(links)
+    groups = connected_components(links.checkpoint())
     first_of = firsts.join(groups, firsts["first"] == groups["node"], "left").select(
         "digest", F.coalesce("component", "first").alias("component_id")
     )
