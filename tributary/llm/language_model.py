@@ -265,7 +265,7 @@ def score_texts(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
 
     kind = documents.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_tokens long, n_known long, base_score double, score double, others array<long>"
-    scored = documents.select("id", "text").mapInArrow(score, schema)
+    scored = documents.select("id", "text").mapInArrow(score, schema).checkpoint()
     totals = ("n_tokens", "n_known", "base_score", "score")
     own = scored.select("id", *totals)
     rare = (

@@ -95,8 +95,10 @@ class Shard:
         self.entry_most = np.maximum.reduceat(self.weights, self.entries[:-1]) if len(block) else self.weights
         self.term_entries = np.searchsorted(self.entries, starts)
 
-    def search(self, terms: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents, ties by id; documents without any of the terms score nothing."""
+    def search(
+        self, terms: np.ndarray, idf: np.ndarray, k: int, best_ids: np.ndarray, best: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best documents here and among those found before, ties by id."""
         at = np.minimum(np.searchsorted(self.terms, terms), max(0, len(self.terms) - 1))
         here = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
         at, idf = at[here], idf[here]
@@ -106,7 +108,6 @@ class Shard:
         bound = np.bincount(blocks, self.entry_most[entries] * factor, len(self.ids) // BLOCK + 1)
         order = np.argsort(-bound, kind="stable")
         order = order[bound[order] > 0]
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0)
         begin, size = 0, 4
         while begin < len(order) and (len(best) < k or bound[order[begin]] >= best[-1] - 1e-9):
             chosen = np.zeros(len(bound), bool)
@@ -188,14 +189,20 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
         def look_up(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             names, starts, terms, idf = sent.value
+            best = [(np.zeros(0, np.int64), np.zeros(0))] * len(names)
             for batch in batches:
                 for row in batch.to_pylist():
                     shard = Shard(row, mean_length)
-                    for name, begin, end in zip(names, starts[:-1], starts[1:], strict=True):
-                        ids, scores = shard.search(terms[begin:end], idf[begin:end], k)
-                        yield pa.record_batch(
-                            {"query_id": pa.array(np.full(len(ids), name)), "doc_id": pa.array(ids), "score": pa.array(scores)}
-                        )
+                    for i, (begin, end) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
+                        best[i] = shard.search(terms[begin:end], idf[begin:end], k, *best[i])
+            if len(names):
+                yield pa.record_batch(
+                    {
+                        "query_id": pa.array(np.repeat(names, [len(ids) for ids, _ in best])),
+                        "doc_id": pa.array(np.concatenate([ids for ids, _ in best])),
+                        "score": pa.array(np.concatenate([scores for _, scores in best])),
+                    }
+                )
 
         found.append(index.mapInArrow(look_up, "query_id long, doc_id long, score double").checkpoint())
     every = found[0]
