@@ -45,7 +45,7 @@ def test_line_files_round_trip(spark, tmp_path):
     from tributary.sources.lines import read_line_files
 
     # Lines made up for the test, including blank and padded ones.
-    lines = ["hello you", "", "  ", " padded ", "tab\there", "hello me"]
+    lines = ["seven boats left", "", "  ", " padded ", "tab\there", "one boat came back"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     write_text_parts(df, str(tmp_path / "out"), parts=2)
     back = read_line_files(spark, str(tmp_path / "out"))

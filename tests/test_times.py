@@ -29,10 +29,18 @@ def test_lenient_parse_rolls_over(spark):
 
 
 def test_unreadable_times_are_zero(spark):
-    bad = ["2026-03-02T07:05:09Z", "2026-03-02", "", None, "not-a-date", "2026/03/02 07:05:09", "1234567890-01-01 00:00:00"]
+    bad = ["2026-03-02T07:05:09Z", "2026-03-02", "", None, "not-a-date", "2026/03/02 07:05:09", "1234567890-01-01 00:00:00", "9" * 40 + "-01-01 00:00:00"]
     assert epoch(spark, bad) == [0] * len(bad)
 
 
+def test_long_fields_and_far_times_roll_over(spark):
+    got = epoch(spark, ["10000-01-01 00:00:00", "0000000002026-03-02 00:00:00", "2026-2000001-01 00:00:00", "1970-01-01 00:00:123456789012", "2024-02-29 00:00:00"])
+    year = 2026 + 2000000 // 12
+    days = 365 * (year - 1) + (year - 1) // 4 - (year - 1) // 100 + (year - 1) // 400 - 719162
+    september = sum((31, 29 if year % 4 == 0 and (year % 100 or year % 400 == 0) else 28, 31, 30, 31, 30, 31, 31))
+    assert got == [253402300800000, ms_of(spark, "2026-03-02 00:00:00"), (days + september) * 86_400_000, 123456789012000, ms_of(spark, "2024-02-29 00:00:00")]
+
+
 def test_format_epoch_ms(spark):
     df = spark.createDataFrame([(-1,), (0,), (1772431258123,), (253402300800000,)], "ms bigint")
     rows = df.select(format_epoch_ms(F.col("ms")), format_epoch_ms(F.col("ms"), False)).collect()

@@ -41,6 +41,11 @@ def with_text_fields(
     return df.select("*", F.json_tuple(F.col(payload), *names).alias(*aliases))
 
 
+def number_text(text: Column) -> Column:
+    """A decimal number, else null: words such as NaN and suffixes such as 5d are not numbers."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+
+
 def integer_text(text: Column) -> Column:
     """A signed 64-bit integer written in decimal digits, else null."""
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
@@ -50,9 +55,10 @@ def integer_text(text: Column) -> Column:
 # depth.  In compact JSON a '"' directly after '{' or ',' always starts a key
 # (quotes inside strings are escaped), so the patterns cannot match inside a
 # string value.  The first pass drops null members that follow a comma, the
-# second a null member that opens its object.
-_NULL_AFTER_COMMA = r',"(?:[^"\\]|\\.)*":null(?=[,}])'
-_NULL_OPENING = r'\{"(?:[^"\\]|\\.)*":null(?:,|(?=\}))'
+# second a null member that opens its object.  Possessive repeats keep the
+# match from recursing over long strings.
+_NULL_AFTER_COMMA = r',"[^"\\]*+(?:\\.[^"\\]*+)*+":null(?=[,}])'
+_NULL_OPENING = r'\{"[^"\\]*+(?:\\.[^"\\]*+)*+":null(?:,|(?=\}))'
 
 
 def drop_null_members(compact_json: Column) -> Column:

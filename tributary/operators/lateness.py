@@ -97,7 +97,9 @@ def classify_arrivals(
         - delay_ms
     )
     start = window_start_ms(t, window_ms)
-    last = start + (window_ms - 1)
+    # Times near the greatest 64-bit value keep it as the end of their window.
+    greatest = F.lit(2**63 - 1).cast("bigint")
+    last = F.coalesce(F.try_add(start, F.lit(window_ms - 1)), greatest)
     return (
         rows.withColumn("watermark_ms", watermark)
         .withColumn("window_start_ms", start)
@@ -105,7 +107,7 @@ def classify_arrivals(
         .withColumn(
             "status",
             F.when(F.col("watermark_ms") < F.col("last_ms"), F.lit(ON_TIME))
-            .when(F.col("watermark_ms") < F.col("last_ms") + grace_ms, F.lit(LATE_ACCEPTED))
+            .when(F.col("watermark_ms") < F.coalesce(F.try_add("last_ms", F.lit(grace_ms)), greatest), F.lit(LATE_ACCEPTED))
             .otherwise(F.lit(TOO_LATE)),
         )
         .withColumn(

@@ -27,14 +27,6 @@ def python_parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread_for_python(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a frame of fewer partitions than cores before Python work on it."""
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def map_values(
     spark: SparkSession,
     fn: Callable,
@@ -75,7 +67,7 @@ def flat_map(
 
     spark.udtf.register(name, udtf(Rows, returnType=output_schema, useArrow=True))
     view = f"_{name}_input"
-    spread_for_python(spark, df).createOrReplaceTempView(view)
+    df.createOrReplaceTempView(view)
     kept = ", ".join(f"t.`{c}`" for c in keep)
     return spark.sql(f"SELECT {kept}, r.* FROM {view} t, LATERAL {name}(t.`{input_col}`) r")
 
@@ -88,7 +80,7 @@ def map_partitions(
 ) -> DataFrame:
     """``fn`` over the Arrow batches of each partition (setup once per partition)."""
     ship_package(spark)
-    return spread_for_python(spark, df).mapInPandas(fn, schema)
+    return df.mapInPandas(fn, schema)
 
 
 def reduce_groups(
@@ -131,7 +123,9 @@ def apply_groups(
             if batch.empty:
                 continue
             last_key = tuple(batch.iloc[-1][k] for k in keys)
-            at_last = (batch[keys] == pd.Series(last_key, index=keys)).all(axis=1)
+            at_last = pd.Series(True, index=batch.index)
+            for name, value in zip(keys, last_key, strict=True):
+                at_last &= batch[name].isna() if pd.isna(value) else batch[name] == value
             carry, ready = batch[at_last], batch[~at_last]
             outputs = [fn(k if isinstance(k, tuple) else (k,), g) for k, g in ready.groupby(keys, sort=False, dropna=False)]
             if outputs:

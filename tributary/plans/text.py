@@ -58,10 +58,13 @@ def word_count_to_csv(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def distinct_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct lower-cased whitespace tokens over all lines."""
+    """Distinct whitespace tokens over all lines, lower-cased character by character.
+
+    A sigma becomes the same letter wherever it stands in a word.
+    """
     return (
         lines(spark, root)
-        .select(F.explode(whitespace_tokens(F.lower(F.col("line")))).alias("token"))
+        .select(F.explode(whitespace_tokens(F.lower(F.translate("line", "Σ", "σ")))).alias("token"))
         .distinct()
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.json_fields import integer_text, is_json_object, object_keys, with_text_fields
+from tributary.functions.times import time_from_ms
 from tributary.operators.ordering import previous_row_per_key
 from tributary.operators.topn import top_n, top_n_per_group
 from tributary.session import use_utc
@@ -44,8 +45,8 @@ def decode_users(records: DataFrame) -> DataFrame:
         "name",
         "age",
         "sex",
-        F.timestamp_millis(integer_text(F.col("_create_ms"))).alias("create_time"),
-        F.timestamp_millis(integer_text(F.col("_update_ms"))).alias("update_time"),
+        time_from_ms(integer_text(F.col("_create_ms"))).alias("create_time"),
+        time_from_ms(integer_text(F.col("_update_ms"))).alias("update_time"),
         F.filter(
             F.array(*[F.lit(k) for k in DECLARED]), lambda k: ~F.array_contains(keys, k)
         ).alias("missing"),

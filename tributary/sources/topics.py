@@ -54,10 +54,11 @@ def read_topic_stream(
     """Landed topic files in ``folder`` as a stream of distinct records.
 
     Offsets of consumed files live in the query's checkpoint, so a restarted
-    query resumes after the last file it finished.  Copies of a record have the
-    same broker time, which lets the de-duplication state expire with the
-    watermark instead of growing forever.  With ``dedupe=False`` the landed
-    rows are returned as they are, for callers that set their own watermark.
+    query resumes after the last file it finished.  Files may come in any order
+    and hold records of any age, so no watermark discards records; the
+    de-duplication state therefore keeps one key per record.  With
+    ``dedupe=False`` the landed rows are returned as they are, for sources
+    without copies and for callers that set their own watermark.
     """
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
@@ -65,9 +66,7 @@ def read_topic_stream(
     stream = reader.parquet(folder)
     if not dedupe:
         return stream
-    return stream.withWatermark("broker_ts", "10 minutes").dropDuplicates(
-        RECORD_KEY + ["broker_ts"]
-    )
+    return stream.dropDuplicates(RECORD_KEY)
 
 
 def read_kafka_topic(
