@@ -1,84 +1,127 @@
 """Adaptive context-mixing range coder for token ids.
 
-Ids are coded in four steps of four bits. For each step three adaptive
-distributions predict the next bits: one given the id's earlier bits alone, one
-given the id before as well, and one given the two ids before. They are mixed
-by how often each has been right so far and drive an arithmetic coder. Every
-block starts from scratch and carries a checksum, so blocks can be read and
-checked on their own. Blocks are coded side by side in numpy, one id of each at
-a time. All arithmetic is on whole numbers and gives the same on any machine.
+Each id is coded in one step from a mix of three predictions: the id that last
+followed the two ids before (order 2), the one that last followed the id before
+(order 1), and a distribution over all ids by their size (order 0). How much
+each counts follows from how often it has been right so far. Every block starts
+from scratch and carries a checksum, so blocks can be read and checked on their
+own. Blocks are coded side by side in numpy, one id of each at a time. All
+arithmetic is on whole numbers and gives the same on any machine.
 """
 
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
 
 import numpy as np
 
 #: Ids in a block, and blocks coded side by side.
-BLOCK = 2048
-LANES = 1024
-#: Distributions per order and block; contexts share them by a hash.
-SLOTS = 512
-TOTAL = 1 << 15
+BLOCK = 4096
+LANES = 2048
+#: Remembered predictions per order and block; contexts share them by a hash.
+SLOT_BITS = 11
+#: The mixed shares of all ids add up to this, hit rates and shares of size classes to RATE.
+TOTAL = 1 << 24
+RATE = 1 << 15
+#: What every id gets at least, and the most that orders 1 and 2 get together.
+LEAST = 4
+PREDICTED = TOTAL - TOTAL // 32
+
+#: Size classes of ids: two for each power of two.
+FIRST = np.array([0, 1, 2, 3, *(half << bits for bits in range(1, 15) for half in (2, 3)), 1 << 16])
+CLASS = np.repeat(np.arange(32), np.diff(FIRST))
+WIDTH = np.diff(FIRST)
+NUMBER = np.arange(33)[:, None]
+
 HALF = np.uint64(32)
 LOW = np.uint64(0xFFFFFFFF)
-STEPS = np.arange(17, dtype=np.int32)
+WHOLE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-class _Mixer:
-    """The adaptive distributions of some blocks."""
+class _Model:
+    """What some blocks have seen so far, and the mix that follows from it."""
 
     def __init__(self, lanes: int) -> None:
-        even = (STEPS[1:16] * (TOTAL // 16)).astype(np.int16)
-        self.tables = np.tile(even, (3 * lanes * SLOTS, 1))
-        self.trust = np.full((lanes, 3), 16, np.int32)
-        self.lane = np.arange(lanes, dtype=np.int64) * 3 * SLOTS
-        self.every = np.arange(lanes)
-
-    def predict(self, contexts: tuple[np.ndarray, ...]) -> np.ndarray:
-        """For each block the cumulative shares of the 16 next values, each at least one."""
-        self.rows = [self.lane + order * SLOTS + context for order, context in enumerate(contexts)]
-        self.shares = [self.tables[rows].astype(np.int32) for rows in self.rows]
-        mixed = sum(share * self.trust[:, order, None] for order, share in enumerate(self.shares))
-        mixed //= self.trust.sum(1)[:, None]
-        out = np.zeros((len(mixed), 17), np.int32)
-        out[:, 1:16] = (mixed * (TOTAL - 16) >> 15) + STEPS[1:16]
-        out[:, 16] = TOTAL
-        return out
-
-    def update(self, values: np.ndarray) -> None:
-        above = (STEPS[1:16] > values[:, None]) * np.int32(TOTAL - 1)
-        for order, (rows, share) in enumerate(zip(self.rows, self.shares, strict=True)):
-            high = np.where(values < 15, share[self.every, np.minimum(values, 14)], TOTAL)
-            width = high - np.where(values > 0, share[self.every, np.maximum(values, 1) - 1], 0)
-            self.trust[:, order] += ((width >> 5) + 1 - self.trust[:, order]) >> 4
-            self.tables[rows] = share + ((above - share) >> 3)
-        np.maximum(self.trust, 1, out=self.trust)
-
-
-def _contexts(step: int, prefix: np.ndarray, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
-    own = (prefix + (1 << 4 * step)) * 0x9E3779B1
-    one = own + last * 0x85EBCA77
-    return tuple(((key ^ (key >> 15)) * 0x2C1B3C6D & 0xFFFFFFFF) >> 23 for key in (own, one, one + before * 0x27D4EB2F + 1))
-
-
-@dataclass
+        self.lane = np.arange(lanes)
+        self.sizes = np.repeat(NUMBER * (RATE // 32), lanes, 1).astype(np.int32)
+        # A remembered id is stored with how sure it is: 0 for none, up to 3.
+        self.memory = np.zeros((2, lanes << SLOT_BITS), np.int32)
+        self.hits = np.repeat(np.array([[32, 3000, 12000, 24000]] * 2, np.int32)[:, :, None], lanes, 2)
+        self.last = self.before = np.zeros(lanes, np.int64)
+
+    def predict(self) -> None:
+        """Set the ids that orders 2 and 1 expect next, their shares, and the share of order 0."""
+        pair = self.last * 0x9E3779B1 + self.before * 0x85EBCA77 + 1
+        self.slots, self.sure, self.expected, self.shares = [], [], [], []
+        rest = np.int64(PREDICTED)
+        for order, key in enumerate((pair, self.last * 0x9E3779B1)):
+            slot = ((key ^ (key >> 15)) * 0x2C1B3C6D & 0xFFFFFFFF) >> (32 - SLOT_BITS) | self.lane << SLOT_BITS
+            entry = self.memory[order][slot]
+            share = rest * self.hits[order, entry & 3, self.lane] >> 15
+            rest = rest - share
+            self.slots.append(slot)
+            self.sure.append(entry & 3)
+            self.expected.append(entry >> 2)
+            self.shares.append(share)
+        self.open = rest + (TOTAL - PREDICTED - (LEAST << 16))
+
+    def by_size(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where order 0 alone puts some ids, and the share it gives them."""
+        group = CLASS[ids]
+        low = FIRST[group] * LEAST + (self.sizes[group, self.lane] * self.open >> 15)
+        high = FIRST[group + 1] * LEAST + (self.sizes[group + 1, self.lane] * self.open >> 15)
+        share = (high - low) // WIDTH[group]
+        return low + (ids - FIRST[group]) * share, share
+
+    def place(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the mix puts some ids, and the share it gives them."""
+        begin, share = self.by_size(ids)
+        for expected, extra in zip(self.expected, self.shares, strict=True):
+            begin += extra * (expected < ids)
+            share += extra * (expected == ids)
+        return begin, share
+
+    def find(self, target: np.ndarray) -> np.ndarray:
+        """The ids whose places in the mix hold ``target``."""
+        swap = self.expected[0] > self.expected[1]
+        ids = np.full(len(target), -1)
+        for one, other in ((0, 1), (1, 0)):
+            expected = np.where(swap, self.expected[other], self.expected[one])
+            extra = np.where(swap, self.shares[other], self.shares[one])
+            begin, share = self.by_size(expected)
+            after = target >= begin + share + extra
+            ids = np.where((target >= begin) & ~after & (ids < 0), expected, ids)
+            target = target - extra * after
+        low = FIRST[:32, None] * LEAST + (self.sizes[:32] * self.open >> 15)
+        group = np.maximum((low <= target).sum(0) - 1, 0)
+        begin, share = self.by_size(FIRST[group])
+        return np.where(ids < 0, np.clip(FIRST[group] + (target - begin) // share, 0, 0xFFFF), ids)
+
+    def learn(self, ids: np.ndarray) -> None:
+        missed = np.ones(len(ids), bool)
+        for order, (slot, sure, expected) in enumerate(zip(self.slots, self.sure, self.expected, strict=True)):
+            hit = expected == ids
+            rate = self.hits[order, sure, self.lane]
+            # Order 1 answers for what order 2 has missed.
+            self.hits[order, sure, self.lane] = np.where(missed, rate + ((hit * (RATE - 64) - rate) >> 5), rate)
+            kept = np.where(hit, np.minimum(sure + 1, 3), sure - 1)
+            self.memory[order][slot] = np.where(hit | (sure > 1), expected << 2 | kept, ids << 2 | 1)
+            missed &= ~hit
+        np.maximum(self.hits, 16, out=self.hits)
+        self.sizes += ((NUMBER > CLASS[ids]) * np.int32(RATE) - self.sizes) >> 5
+        self.before, self.last = self.last, ids
+
+
 class _Interval:
     """The coder's interval in each block, as its low end and width."""
 
-    low: np.ndarray
-    width: np.ndarray
-
-    @classmethod
-    def whole(cls, lanes: int) -> _Interval:
-        return cls(np.zeros(lanes, np.uint64), np.full(lanes, 0xFFFFFFFFFFFFFFFF, np.uint64))
+    def __init__(self, lanes: int) -> None:
+        self.low, self.width = np.zeros(lanes, np.uint64), np.full(lanes, WHOLE)
 
-    def narrow(self, begin: np.ndarray, end: np.ndarray) -> None:
-        unit = self.width >> np.uint64(15)
+    def narrow(self, begin: np.ndarray, share: np.ndarray) -> None:
+        unit = self.width >> np.uint64(24)
         self.low += unit * begin.astype(np.uint64)
-        self.width = unit * (end - begin).astype(np.uint64)
+        self.width = unit * share.astype(np.uint64)
 
     def settled(self) -> np.ndarray:
         """Blocks whose next 32 bits are fixed. A narrow interval over a boundary is cut off there."""
@@ -90,65 +133,47 @@ class _Interval:
 
     def shift(self, lanes: np.ndarray) -> None:
         self.low[lanes] <<= HALF
-        self.width[lanes] = np.where(self.width[lanes] > LOW, np.uint64(0xFFFFFFFFFFFFFFFF), self.width[lanes] << HALF)
-
-
-def _encode_lanes(ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-    """Code the first ``lengths`` ids of each row; a block that has ended no longer writes."""
-    lanes = len(lengths)
-    mixer, interval = _Mixer(lanes), _Interval.whole(lanes)
-    words = np.zeros((lanes, ids.shape[1] * 2 + 4), np.uint32)
-    size = np.zeros(lanes, np.int64)
-    last = before = np.zeros(lanes, np.int64)
-    for at in range(ids.shape[1]):
-        done = at >= lengths
-        prefix = np.zeros(lanes, np.int64)
-        for step in range(4):
-            value = ids[:, at] >> (12 - 4 * step) & 15
-            shares = mixer.predict(_contexts(step, prefix, last, before))
-            begin, end = shares[mixer.every, value], shares[mixer.every, value + 1]
-            interval.narrow(np.where(done, 0, begin), np.where(done, TOTAL, end))
-            while len(ready := interval.settled()):
-                words[ready, size[ready]] = interval.low[ready] >> HALF
-                size[ready] += ~done[ready]
-                interval.shift(ready)
-            mixer.update(value)
-            prefix = prefix << 4 | value
-        last, before = ids[:, at], last
-        ending = np.flatnonzero(lengths == at + 1)
-        words[ending, size[ending]] = interval.low[ending] >> HALF
-        words[ending, size[ending] + 1] = interval.low[ending] & LOW
-        size[ending] += 2
-    return [words[lane, : size[lane]].astype("<u4").tobytes() for lane in range(lanes)]
-
-
-def _decode_lanes(coded: list[bytes], lengths: np.ndarray) -> np.ndarray:
-    lanes, longest = len(coded), int(lengths.max())
-    words = np.zeros((lanes, max(map(len, coded)) // 4 + longest * 2 + 4), np.uint64)
+        self.width[lanes] = np.where(self.width[lanes] > LOW, WHOLE, self.width[lanes] << HALF)
+
+
+def _encode_lanes(ids: np.ndarray) -> list[bytes]:
+    """Code each row of ids as a block."""
+    lanes = len(ids)
+    model, interval = _Model(lanes), _Interval(lanes)
+    words, size = np.zeros((lanes, ids.shape[1] * 2 + 4), np.uint32), np.zeros(lanes, np.int64)
+    for own in np.ascontiguousarray(ids.T):
+        model.predict()
+        interval.narrow(*model.place(own))
+        while len(ready := interval.settled()):
+            words[ready, size[ready]] = interval.low[ready] >> HALF
+            size[ready] += 1
+            interval.shift(ready)
+        model.learn(own)
+    words[model.lane, size] = interval.low >> HALF
+    words[model.lane, size + 1] = interval.low & LOW
+    return [row[: length + 2].astype("<u4").tobytes() for row, length in zip(words, size, strict=True)]
+
+
+def _decode_lanes(coded: list[bytes], longest: int) -> np.ndarray:
+    """The first ``longest`` ids of some blocks; what follows the end of a shorter one has no meaning."""
+    lanes = len(coded)
+    words = np.zeros((lanes, max(max(map(len, coded)) // 4, longest * 2) + 4), np.uint64)
     for lane, block in enumerate(coded):
         words[lane, : len(block) // 4] = np.frombuffer(block, "<u4")
-    mixer, interval = _Mixer(lanes), _Interval.whole(lanes)
+    model, interval = _Model(lanes), _Interval(lanes)
     code, size = words[:, 0] << HALF | words[:, 1], np.full(lanes, 2)
-    ids = np.zeros((lanes, longest), np.int64)
-    last = before = np.zeros(lanes, np.int64)
+    ids = np.zeros((longest, lanes), np.int64)
     for at in range(longest):
-        done = at >= lengths
-        prefix = np.zeros(lanes, np.int64)
-        for step in range(4):
-            shares = mixer.predict(_contexts(step, prefix, last, before))
-            target = ((code - interval.low) // (interval.width >> np.uint64(15))).astype(np.int64)
-            value = (shares[:, 1:16] <= target[:, None]).sum(1)
-            begin, end = shares[mixer.every, value], shares[mixer.every, value + 1]
-            interval.narrow(np.where(done, 0, begin), np.where(done, TOTAL, end))
-            while len(ready := interval.settled()):
-                code[ready] = code[ready] << HALF | words[ready, size[ready]]
-                size[ready] += ~done[ready]
-                interval.shift(ready)
-            mixer.update(value)
-            prefix = prefix << 4 | value
-        ids[:, at] = prefix
-        last, before = prefix, last
-    return ids
+        model.predict()
+        target = (code - interval.low) // (interval.width >> np.uint64(24))
+        ids[at] = model.find(np.minimum(target, np.uint64(TOTAL - 1)).astype(np.int64))
+        interval.narrow(*model.place(ids[at]))
+        while len(ready := interval.settled()):
+            code[ready] = code[ready] << HALF | words[ready, size[ready]]
+            size[ready] += 1
+            interval.shift(ready)
+        model.learn(ids[at])
+    return ids.T
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -157,11 +182,10 @@ def encode_ids(ids: np.ndarray) -> bytes:
     for begin in range(0, len(ids), BLOCK * LANES):
         part = ids[begin : begin + BLOCK * LANES].astype(np.int64)
         lanes = -(-len(part) // BLOCK)
-        lengths = np.minimum(BLOCK, len(part) - np.arange(lanes) * BLOCK)
-        rows = np.zeros(lanes * BLOCK, np.int64)
-        rows[: len(part)] = part
-        rows = rows.reshape(lanes, BLOCK)[:, : int(lengths.max())]
-        for own, length, block in zip(rows, lengths, _encode_lanes(rows, lengths), strict=True):
+        # The last block is filled up with its last id, which costs next to nothing.
+        rows = np.pad(part, (0, lanes * BLOCK - len(part)), "edge").reshape(lanes, BLOCK)[:, : len(part)]
+        for number, (own, block) in enumerate(zip(rows, _encode_lanes(rows), strict=True)):
+            length = min(BLOCK, len(part) - number * BLOCK)
             check = zlib.crc32(own[:length].astype("<u2").tobytes())
             out.append(np.array([length, check, len(block)], "<u4").tobytes() + block)
     return b"".join(out)
@@ -171,13 +195,14 @@ def decode_ids(coded: bytes) -> np.ndarray:
     """The ids of some coded blocks. A block whose checksum is wrong raises ValueError."""
     headers, blocks, at = [], [], 0
     while at < len(coded):
-        headers.append(np.frombuffer(coded, "<u4", 3, at).astype(np.int64))
-        blocks.append(coded[at + 12 : at + 12 + int(headers[-1][2])])
-        at += 12 + int(headers[-1][2])
+        headers.append(np.frombuffer(coded, "<u4", 3, at).tolist())
+        blocks.append(coded[at + 12 : at + 12 + headers[-1][2]])
+        at += 12 + headers[-1][2]
     out = []
     for begin in range(0, len(blocks), LANES):
-        heads = np.array(headers[begin : begin + LANES])
-        for row, (length, check, _) in zip(_decode_lanes(blocks[begin : begin + LANES], heads[:, 0]), heads, strict=True):
+        heads = headers[begin : begin + LANES]
+        rows = _decode_lanes(blocks[begin : begin + LANES], max(length for length, _, _ in heads))
+        for row, (length, check, _) in zip(rows, heads, strict=True):
             own = row[:length].astype("<u2")
             if zlib.crc32(own.tobytes()) != check:
                 raise ValueError("a block of token ids is damaged")

@@ -44,7 +44,9 @@ class ChunkTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 16-bit integers."""
-        chunks = [text.translate(_GAPS).split(" ") for text in texts]
+        for gap in "\t\n\v\f\r":
+            texts = [text.replace(gap, " ") for text in texts]
+        chunks = [text.split(" ") for text in texts]
         wanted = set().union(*chunks)
         found = {chunk: ids for chunk in wanted if (ids := self.known.get(chunk) or self.aside.get(chunk)) is not None}
         new = list(wanted - found.keys())
@@ -56,9 +58,6 @@ class ChunkTokenizer:
         return [b"".join(map(found.__getitem__, own)) for own in chunks]
 
 
-_GAPS = dict.fromkeys(range(0x09, 0x0E), " ")
-
-
 def write_token_files(documents: DataFrame, definition: str, path: str, end_id: int = END_OF_TEXT) -> None:
     """Tokenise ``documents`` (id, text) and write them to ``path`` in ascending order of id.
 
