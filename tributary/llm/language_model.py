@@ -74,7 +74,9 @@ def feature_rows(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def class_log_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Log probabilities of all classes after each token's context."""
-    scores = weights[rows].sum(1) + weights[FEATURES]
+    scores = np.take(weights, rows[:, 0], 0) + weights[FEATURES]
+    for column in rows.T[1:]:
+        scores += np.take(weights, column, 0)
     scores -= scores.max(1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
@@ -83,14 +85,18 @@ def descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes:
     """One gradient update on a batch of tokens, with a step size per feature."""
     error = np.exp(class_log_odds(weights, rows))
     error[np.arange(len(classes)), classes] -= 1
-    order = np.argsort(rows, axis=None, kind="stable")
+    order = np.argsort(rows.astype(np.uint16), axis=None, kind="stable")
     flat = rows.ravel()[order]
-    cuts = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
-    pull = np.add.reduceat(error[order // rows.shape[1]], cuts, axis=0)
-    found = np.append(flat[cuts], FEATURES)
-    pull = np.vstack([pull, error.sum(0)])
+    new = np.concatenate([[True], flat[1:] != flat[:-1]])
+    group = np.empty(len(flat), np.int64)
+    group[order] = np.cumsum(new) - 1
+    group = group.reshape(rows.shape).T.ravel()
+    shares = np.tile(error.T.astype(np.float64), (1, rows.shape[1]))
+    pull = np.stack([np.bincount(group, share) for share in shares], 1)
+    pull = np.vstack([pull, error.sum(0)]).astype(np.float32)
+    found = np.append(flat[new], FEATURES)
     squares[found] += (pull**2).mean(1)
-    weights[found] -= rate * pull / np.sqrt(squares[found])[:, None]
+    weights[found] -= pull * (rate / np.sqrt(squares[found]))[:, None]
 
 
 def count_tokens(documents: DataFrame) -> DataFrame:
