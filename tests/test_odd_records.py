@@ -5,8 +5,8 @@ import json
 from pyspark.sql import functions as F
 
 from tests.conftest import ts, write_landed
-from tributary.functions.json_fields import drop_null_members, number_text
-from tributary.plans import users
+from tributary.functions.json_fields import drop_null_members, is_json_object, number_text
+from tributary.plans import audit, cleaning, users
 from tributary.sources.topics import read_topic_stream
 
 
@@ -17,6 +17,40 @@ def test_long_string_in_an_array(spark):
     assert json.loads(got) == {"list": ["a", long], "b": 1}
 
 
+def test_only_one_whole_json_object_counts(spark):
+    texts = {
+        '{"a": 1}': True,
+        ' {} ': True,
+        '{"a": 1, "a": 2}': True,
+        '{"a": [1, {"b": null}]}': True,
+        '{"a": 1} trailing': False,
+        '{"a": 1}, {"a": 2}': False,
+        '{"a": 1}]': False,
+        "{'a': 1}": False,
+        '{"a": NaN}': False,
+        '{"a": 1': False,
+        "[{}]": False,
+        "5": False,
+        "null": False,
+        "": False,
+        None: False,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object(F.col("t"))).collect()
+    assert {r[0]: r[1] for r in rows} == texts
+
+
+def test_all_topics_accept_repeated_keys_and_refuse_text_after_the_object(spark):
+    payload = '{"dt": "x", "dt": "2026-03-02 06:00:00", "type": "t", "area": "a", "userId": 1, "data": []}'
+    at = ts("2026-03-02 06:00:00.000")
+    rows = [(0, 1, at, payload), (0, 2, at, payload + " trailing")]
+    records = spark.createDataFrame(rows, "src_partition int, src_offset bigint, broker_ts timestamp, value string")
+    for decode in (audit.decode_audit, cleaning.decode_envelopes, users.decode_users):
+        got = {r.src_offset: r.is_object for r in decode(records).collect()}
+        assert got == {1: True, 2: False}
+    for decode in (audit.decode_audit, cleaning.decode_envelopes):
+        assert decode(records).where("src_offset = 1").first().dt == "2026-03-02 06:00:00"
+
+
 def test_user_time_out_of_range_is_null(spark, tmp_path):
     def user(key, created):
         return json.dumps({"userId": key, "name": "n", "age": 1, "sex": "F", "createTime": created, "updateTime": 0})

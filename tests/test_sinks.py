@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir
+from tests.conftest import data_dir, ts
 from tributary.plans import audit, text, users
 from tributary.sinks import jdbc
 from tributary.sinks.kv_list import FolderListClient, push_lists
 from tributary.sinks.row_writer import write_rows
 from tributary.sinks.search_index import FolderBulkClient, index_documents, read_index
+from tributary.streaming.table_sync import UserTableSync
 
 ROOT = "sf0.001"
 
@@ -41,7 +42,11 @@ def test_name_lists_newest_first(spark, tmp_path):
     assert lists == want
 
 
-def test_jdbc_upsert_is_idempotent(spark, tmp_path):
+CASTS = {"user_id": "VARCHAR(64)", "name": "VARCHAR(256)", "age": "VARCHAR(64)", "sex": "VARCHAR(16)"}
+
+
+def user_database(spark, tmp_path):
+    """An embedded database with an empty user table."""
     url = f"jdbc:derby:{tmp_path}/db;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     jdbc.create_table(
@@ -51,11 +56,28 @@ def test_jdbc_upsert_is_idempotent(spark, tmp_path):
         "sex VARCHAR(16), create_time TIMESTAMP, update_time TIMESTAMP)",
         props,
     )
+    return url, props
+
+
+def test_older_batch_keeps_newer_database_row(spark, tmp_path):
+    """The records are made up for the test."""
+    url, props = user_database(spark, tmp_path)
+    sync = UserTableSync(spark, str(tmp_path / "table"), jdbc_target={"url": url, "table": "users_t", "properties": props, "casts": CASTS})
+    schema = "src_partition int, src_offset bigint, broker_ts timestamp, value string"
+    for number, (hour, name) in enumerate((("08", "new"), ("07", "old"))):
+        row = (0, number, ts(f"2026-03-02 {hour}:00:00.000"), json.dumps({"userId": 1, "name": name}))
+        sync.process(spark.createDataFrame([row], schema), number)
+    stored = spark.read.jdbc(url, "users_t", properties=props)
+    assert [r[0] for r in stored.select("NAME").collect()] == ["new"] == [r.name for r in sync.table().collect()]
+
+
+def test_jdbc_upsert_is_idempotent(spark, tmp_path):
+    url, props = user_database(spark, tmp_path)
     table = users.user_table_sync(spark, data_dir(ROOT))
     for _ in range(2):
         jdbc.upsert(
             spark, table, url, "users_t", "user_id", props,
-            casts={"user_id": "VARCHAR(64)", "name": "VARCHAR(256)", "age": "VARCHAR(64)", "sex": "VARCHAR(16)"},
+            casts=CASTS,
         )
     got = spark.read.jdbc(url, "users_t", properties=props)
     assert got.count() == table.count()

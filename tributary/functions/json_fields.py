@@ -14,8 +14,17 @@ from pyspark.sql import types as T
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the payload is one JSON object (surrounding blanks allowed)."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the payload is one JSON object and nothing else (surrounding blanks allowed).
+
+    A parser that starts at an object stops at its end and accepts any text
+    behind it. So the payload is read as the first item of an array whose second
+    and last item is a known end mark.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    marked = F.concat(F.lit("["), payload, F.lit(',{"_":"end"}]'))
+    items = F.from_json(marked, "array<struct<_: string>>", strict)
+    whole = (F.size(items) == 2) & F.get(items, 0).isNotNull() & (F.get(items, 1)["_"] == "end")
+    return F.coalesce(whole, F.lit(False))
 
 
 def object_keys(payload: Column) -> Column:

@@ -6,8 +6,9 @@ batch, not to the table.  Every ``compact_every`` batches the deltas are folded
 into a new base; reading the table takes, per user, the row of the latest
 arrival over the base and the deltas after it (merge on read).  Deltas and
 bases are written per batch id with overwrite, so a retried or replayed batch
-leaves the table unchanged.  ``jdbc_target`` sends the same per-batch
-reduction to a database table through a staged ``MERGE`` as well.
+leaves the table unchanged.  With ``jdbc_target``, the current rows of the users
+in a batch also go to a database table through a staged ``MERGE``, so a batch of
+older records cannot replace a newer row there.
 """
 
 from __future__ import annotations
@@ -58,8 +59,8 @@ class UserTableSync:
             F.max_by(F.struct(*users.COLUMNS[1:], "_arrival"), "_arrival").alias("r")
         ).select("user_id", "r.*")
 
-    def _merged(self, below: int) -> DataFrame:
-        """The table as of all batches below ``below``."""
+    def _merged(self, below: int, only: DataFrame | None = None) -> DataFrame:
+        """The table as of all batches below ``below``, for all users or those in ``only``."""
         spark = self.spark
         base = state.latest_version_before(spark, self.bases, below)
         parts = [state.read_version(spark, self.bases, base, "rows")] if base is not None else []
@@ -74,6 +75,8 @@ class UserTableSync:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
+        if only is not None:
+            rows = rows.join(only.select("user_id"), "user_id", "left_semi")
         return self.latest(rows)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -87,7 +90,9 @@ class UserTableSync:
             state.write_version(self._merged(batch_id + 1), self.bases, batch_id, "rows")
             state.mark_committed(spark, self.bases, batch_id)
         if self.jdbc_target:
-            jdbc.upsert(spark, delta.select(*users.COLUMNS), key="user_id", **self.jdbc_target)
+            written = state.read_version(spark, self.deltas, batch_id, "rows")
+            current = self._merged(1 << 62, written)
+            jdbc.upsert(spark, current.select(*users.COLUMNS), key="user_id", **self.jdbc_target)
 
     def start(self, landing: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         stream = read_topic_stream(self.spark, landing, max_files_per_trigger)
