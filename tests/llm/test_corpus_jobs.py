@@ -91,6 +91,13 @@ def test_near_duplicates(spark, folder):
     assert got == want
 
 
+def test_near_duplicates_among_longer_texts_with_the_same_passage(spark):
+    passage = [f"p{i}" for i in range(100)]
+    texts = [(i, " ".join(passage + [f"own{i}x{k}" for k in range(60 if i < 300 else 8)])) for i in range(320)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), words=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: min(i, 300) for i in range(320)}
+
+
 def test_mix_meets_its_targets(spark, folder):
     taken, again = (sorted(map(tuple, mixing.document_mix(spark, folder).collect())) for _ in range(2))
     assert taken == again and all(row[4] <= 3 * row[1] for row in taken)
