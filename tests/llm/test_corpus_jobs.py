@@ -146,6 +146,12 @@ def test_page_text():
     assert html_text.main_text(template, gone) == "Own text of the page, longer than that."
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div class="no-sidebar"', 'div class="widget"', "form"])
+def test_article_in_a_wrapper_is_kept(wrapper):
+    html = f"<{wrapper}><div class='cookie-bar'>Accept</div><article><p>Text</p></article></{wrapper.split()[0]}><div id=comments>c</div>"
+    assert html_text.main_text(html) == "Text"
+
+
 @pytest.mark.parametrize(("job", "label"), [(toxicity.document_toxicity, "toxic"), (quality_votes.document_quality, "quality")])
 def test_held_out_accuracy(spark, job, label):
     root = data_dir("sf0.1")

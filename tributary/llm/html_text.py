@@ -21,15 +21,21 @@ from tributary.session import ship_package
 from tributary.sources.tables import table_path
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that are never part of the article.
-FURNITURE = frozenset(
-    "head script style noscript template iframe svg nav footer aside form button select textarea dialog".split()
-)
-#: Words in a class, id or role that say the same.
+#: Elements whose text the page does not show as text.
+UNSEEN = frozenset("head script style noscript template iframe svg button select textarea".split())
+#: Elements that are not part of the article, unless they contain it.
+FURNITURE = frozenset("nav footer aside form dialog".split())
+#: Classes, ids and roles that say the same, with hyphens for underscores.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer menu modal nav navbar navigation newsletter notice popup promo related share sidebar signup "
-    "social sponsored subscribe widget".split()
+    "social sponsored subscribe widget "
+    "main-menu main-nav main-navigation nav-menu page-footer site-footer site-nav site-navigation top-menu".split()
+)
+#: Starts of names that do. Names such as has-sidebar or sidebar-left describe the layout around an article.
+FURNITURE_STARTS = (
+    "ad-", "ads-", "advert-", "breadcrumb-", "comment-", "comments-", "cookie-", "footer-", "newsletter-", "popup-",
+    "promo-", "related-", "share-", "social-", "sponsored-", "subscribe-", "widget-",
 )
 #: Elements that start and end a line of text.
 BLOCKS = frozenset(
@@ -53,7 +59,8 @@ class PageReader(HTMLParser):
         self.lines: list[str] = []
         self.subtrees: list[tuple[int, int, int]] = []
         self._line: list[str] = []
-        self._open: list[tuple[str, int, bool, bool, str]] = []
+        self._open: list[tuple[str, int, bool, bool, str, int | None]] = []
+        self._articles = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._line).split())
@@ -69,22 +76,30 @@ class PageReader(HTMLParser):
         if tag in VOID:
             self._line.append(" " if tag == "br" else "")
             return
-        if tag not in BLOCKS and tag not in FURNITURE:
+        if tag not in BLOCKS and tag not in UNSEEN:
             return
-        _, _, hidden, inside, _ = self._open[-1] if self._open else ("", 0, False, False, "")
+        _, _, unseen, inside, _, _ = self._open[-1] if self._open else ("", 0, False, False, "", None)
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        if not hidden and tag not in ("html", "body", "main", "article"):
-            hidden = (
-                tag in FURNITURE
-                or (tag == "header" and not inside)
-                or any(name in ("hidden",) for name, _ in attrs)
-                or not FURNITURE_NAMES.isdisjoint(names.replace("-", " ").replace("_", " ").split())
-            )
-        self._open.append((tag, len(self.lines), hidden, inside or tag in ("main", "article"), names))
+        article = tag in ("main", "article")
+        self._articles += article
+        furniture = tag not in ("html", "body") and not article and (
+            tag in FURNITURE
+            or (tag == "header" and not inside)
+            or any(name == "hidden" for name, _ in attrs)
+            or any(n in FURNITURE_NAMES or n.startswith(FURNITURE_STARTS) for n in names.replace("_", "-").split())
+        )
+        articles = self._articles if furniture else None
+        self._open.append((tag, len(self.lines), unseen or tag in UNSEEN, inside or article, names, articles))
 
     def _close(self) -> None:
-        tag, first, hidden, inside, names = self._open.pop()
-        if not hidden and first < len(self.lines) and tag in (BOXES if inside else TEMPLATES):
+        tag, first, unseen, inside, names, articles = self._open.pop()
+        if unseen or first == len(self.lines):
+            return
+        if articles == self._articles:
+            del self.lines[first:]
+            while self.subtrees and self.subtrees[-1][1] >= first:
+                self.subtrees.pop()
+        elif tag in (BOXES if inside else TEMPLATES):
             text = "\n".join((tag, names, *self.lines[first:]))
             self.subtrees.append((xxhash.xxh3_64_intdigest(text) - (1 << 63), first, len(self.lines)))
 
