@@ -152,6 +152,24 @@ def test_article_in_a_wrapper_is_kept(wrapper):
     assert html_text.main_text(html) == "Text"
 
 
+def test_templates_of_a_host(spark):
+    def paragraphs(page, count):
+        return [" ".join(f"page{page}line{i}word{k}" for k in range(12)) for i in range(count)]
+
+    notice = " ".join(f"notice{k}" for k in range(40))
+    copied = paragraphs("copied", 20)
+    texts = [[*copied, f"Copy {i}"] for i in range(6)] + [paragraphs(i, 9 if i < 8 else 1) for i in range(10)]
+    html = [f"<body><div>{notice}</div><div>{''.join(f'<p>{p}</p>' for p in text)}</div>" for text in texts]
+    rows = [(i, f"http://made.example/{i}", page) for i, page in enumerate(html)]
+    # A paragraph on six pages of a large host is no template.
+    quoted = [[f"Own {i} " * 20, "A quoted paragraph" if i < 6 else f"Other {i}"] for i in range(700)]
+    rows += [(100 + i, "http://large.example/", "".join(f"<p>{p}</p>" for p in text)) for i, text in enumerate(quoted)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = {r.page_id: r.text for r in found.collect()}
+    assert [got[i] for i in range(16)] == ["\n".join(text) for text in texts]
+    assert [got[100 + i] for i in range(700)] == ["\n".join(p.strip() for p in text) for text in quoted]
+
+
 @pytest.mark.parametrize(("job", "label"), [(toxicity.document_toxicity, "toxic"), (quality_votes.document_quality, "quality")])
 def test_held_out_accuracy(spark, job, label):
     root = data_dir("sf0.1")

@@ -2,7 +2,9 @@
 
 Sites repeat their menus, notices and adverts as the same markup on page after
 page. Every element subtree that holds text is hashed, Spark counts per host on
-how many different pages each hash occurs, and subtrees that recur are deleted.
+how many different pages each hash occurs, and subtrees that recur on a share
+of the host's pages are deleted. Near copies of a page count as one page, and a
+subtree that makes up most of the text of its pages is their article.
 Elements whose tag or class says that they are not the article are left out
 from the start, so a host seen once loses its menu too.
 """
@@ -17,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.session import ship_package
+from tributary.llm.near_duplicates import near_duplicate_groups
+from tributary.session import checkpoint_root, ship_package
 from tributary.sources.tables import table_path
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,8 +50,9 @@ BLOCKS = frozenset(
 BOXES = frozenset(("div", "section", "header"))
 TEMPLATES = BOXES | frozenset(("ul", "ol", "dl", "table", "p", "center"))
 
-#: A subtree on this many different pages of a host belongs to the site's template.
+#: A subtree on this many different pages of a host, and on this share of them, belongs to the site's template.
 LEAST_PAGES = 5
+LEAST_SHARE = 0.01
 
 
 class PageReader(HTMLParser):
@@ -136,27 +140,100 @@ def main_text(html: str | None, templates: frozenset[int] = frozenset()) -> str:
     return "\n".join(line for i, line in enumerate(page.lines) if i not in gone)
 
 
-def page_subtrees(html: str | None) -> tuple[int, list[int]]:
-    """A digest of the page's text and the distinct subtrees that could be templates.
+def text_digest(lines: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(lines)) - (1 << 63)
 
-    A subtree with half of the page's text or more is the article, even where
-    many copies of the page exist.
+
+def page_subtrees(html: str | None) -> tuple[int, dict[int, int], dict[int, int], int]:
+    """A digest of the page's text, its smaller and larger subtrees that could be templates, and the text's length.
+
+    Subtrees are given with their lengths; the larger ones have half of the
+    text or more, so on this page alone they look like the article.
     """
     page = read_page(html)
     total = sum(map(len, page.lines))
-    small = {d for d, first, last in page.subtrees if 2 * sum(map(len, page.lines[first:last])) < total}
-    return xxhash.xxh3_64_intdigest("\n".join(page.lines)) - (1 << 63), sorted(small)
+    lengths = {d: sum(map(len, page.lines[first:last])) for d, first, last in page.subtrees}
+    small = {d: n for d, n in lengths.items() if 2 * n < total}
+    return text_digest(page.lines), small, {d: n for d, n in lengths.items() if d not in small}, total
+
+
+def site_templates(rows: DataFrame, seen: DataFrame, least_pages: int, least_share: float) -> DataFrame:
+    """Host and hash of the subtrees that belong to a site's template.
+
+    ``rows`` has page, host and html, ``seen`` the page, host, content digest,
+    length and subtrees of each page.
+    """
+    contents = seen.select("host", "content").distinct()
+    found = (
+        seen.select("host", "content", "length", F.explode("subtrees").alias("subtree", "part"))
+        .groupBy("host", "subtree", "content")
+        .agg(F.max("part").alias("part"), F.max("length").alias("length"))
+    )
+    frequent = (
+        found.groupBy("host", "subtree")
+        .agg(F.count("*").alias("pages"), F.sum("part").alias("part"), F.sum("length").alias("whole"))
+        .where((F.col("pages") >= least_pages) & (2 * F.col("part") < F.col("whole")))
+        .select("host", "subtree")
+    )
+    holders = found.join(frequent, ["host", "subtree"]).select("host", "content", "subtree").checkpoint()
+    if holders.isEmpty():
+        return frequent.limit(0)
+
+    def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [read_page(html.as_py()).lines for html in batch.column("html")]
+            digests = pa.array(map(text_digest, lines), pa.int64())
+            yield pa.record_batch({"content": digests, "text": pa.array(map("\n".join, lines), pa.string())})
+
+    wanted = holders.select("content").distinct()
+    pages = seen.join(wanted, "content").select(F.col("page").alias("holder")).distinct()
+    texts = (
+        rows.join(pages, F.col("page").eqNullSafe(F.col("holder")), "left_semi")
+        .select("html")
+        .mapInArrow(texts_of, "content long, text string")
+        .join(wanted, "content")
+        .dropDuplicates(["content"])
+        .checkpoint()
+    )
+    groups = (
+        near_duplicate_groups(texts, "content", words=2)
+        .select("content", F.col("component_id").alias("copy_of"))
+        .checkpoint()
+    )
+    distinct_pages = (
+        contents.join(groups, "content", "left")
+        .select("host", F.coalesce("copy_of", "content").alias("copy_of"))
+        .distinct()
+        .groupBy("host")
+        .agg(F.count("*").alias("all_pages"))
+    )
+    return (
+        holders.join(groups, "content")
+        .select("host", "subtree", "copy_of")
+        .distinct()
+        .groupBy("host", "subtree")
+        .agg(F.count("*").alias("pages"))
+        .join(distinct_pages, "host")
+        .where((F.col("pages") >= least_pages) & (F.col("pages") >= least_share * F.col("all_pages")))
+        .select("host", "subtree")
+    )
 
 
 def extract_text(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_pages: int = LEAST_PAGES
+    pages: DataFrame,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    least_pages: int = LEAST_PAGES,
+    least_share: float = LEAST_SHARE,
 ) -> DataFrame:
     """Id, url and main text of every page.
 
     Null and empty pages have an empty text. Pages without a URL form a host of
-    their own. Copies of a page count once when subtrees are counted.
+    their own. Copies and near copies of a page count once when subtrees are counted.
     """
     ship_package(pages.sparkSession)
+    checkpoint_root(pages.sparkSession)
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,27 +243,26 @@ def extract_text(
                 {
                     "page": batch.column("page"),
                     "host": batch.column("host"),
-                    "content": pa.array([c for c, _ in found], pa.int64()),
-                    "subtrees": pa.array([s for _, s in found], pa.list_(pa.int64())),
+                    "content": pa.array([digest for digest, *_ in found], pa.int64()),
+                    "length": pa.array([total for *_, total in found], pa.int64()),
+                    "subtrees": pa.array(
+                        [[*small.items(), *large.items()] for _, small, large, _ in found], pa.map_(pa.int64(), pa.int64())
+                    ),
                 }
             )
 
     page_type = rows.schema["page"].dataType.simpleString()
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    seen = (
-        rows.select("page", host.alias("host"), "html")
-        .mapInArrow(subtrees, f"page {page_type}, host string, content long, subtrees array<long>")
-        .select("page", "host", "content", F.explode("subtrees").alias("subtree"))
-    )
-    templates = (
-        seen.groupBy("host", "subtree", "content")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("host", "subtree")
-        .agg(F.count("one").alias("pages"))
-        .where(F.col("pages") >= least_pages)
-        .select("host", "subtree")
+    placed = rows.select("page", host.alias("host"), "html")
+    kinds = f"page {page_type}, host string, content long, length long, subtrees map<long,long>"
+    seen = placed.mapInArrow(subtrees, kinds).checkpoint()
+    templates = site_templates(placed, seen, least_pages, least_share)
+    found = (
+        seen.select("page", "host", F.explode(F.map_keys("subtrees")).alias("subtree"))
+        .join(templates, ["host", "subtree"])
+        .groupBy("page")
+        .agg(F.collect_set("subtree").alias("templates"))
     )
-    found = seen.join(templates, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("templates"))
 
     @F.arrow_udf("string")
     def text(html: pa.Array, gone: pa.Array) -> pa.Array:
