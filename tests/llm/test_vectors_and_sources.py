@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tributary.llm.shingle_join import similar_groups
-from tributary.llm.source_divergence import source_divergence
+from tributary.llm.source_divergence import shares, source_divergence
 from tributary.llm.spectrum import leading_eigenpairs
 from tributary.llm.whitening import whiten
 
@@ -147,5 +147,11 @@ def test_divergence_equals_exact_arithmetic(spark):
     assert got == plain_divergence(rows, 5)
 
 
+def test_shares_of_large_counts():
+    for total in (12, 10**12 + 7):
+        counts = [0, 5, total // 3, total - 1]
+        assert shares(np.array(counts), total).tolist() == [1 + 10**9 * (c + 1) // total for c in counts]
+
+
 def test_divergence_of_an_empty_table(spark):
     assert source_divergence(spark.createDataFrame([], "text string, lang string, source string")).count() == 0

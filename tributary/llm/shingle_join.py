@@ -89,17 +89,24 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * unequal <= (100 - percent) * (n + m))
 
 
-def possible_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that share enough of their quarter of n-grams with others to link to any."""
-    rows = sets.select("key", F.explode("quarter").alias("gram"))
-    repeated = rows.groupBy("gram").count().where("count > 1").select("gram")
-    shared = rows.join(repeated, "gram").groupBy("key").agg(F.count("*").alias("shared"))
+def possible_sets(summed: DataFrame, percent: int) -> DataFrame:
+    """The distinct sets that share enough of their quarter of n-grams with others to link to any.
+
+    Copies of a set are told by ``mark``, so an n-gram counts as shared only if different sets hold it.
+    """
+    # A smaller set links only to its equals.
+    able = summed.where((F.col("n") * (100 - percent) >= percent) & F.col("id").isNotNull())
+    rows = able.select("row", "mark", F.explode("quarter").alias("gram"))
+    repeated = rows.groupBy("gram").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low <> high")
+    shared = rows.select("row", "gram").join(repeated.select("gram"), "gram").groupBy("row").agg(F.count("*").alias("shared"))
     missing = F.floor(F.col("n") * (100 - percent) / 100)
     return (
-        sets.select("key", "digest", "first", "n", F.size("quarter").alias("size"))
-        .join(shared, "key", "left")
+        able.select("row", "digest", "id", "n", F.size("quarter").alias("size"))
+        .join(shared, "row", "left")
         .where(F.coalesce("shared", F.lit(0)) >= F.col("size") - missing)
-        .drop("size", "shared")
+        .groupBy("digest")
+        .agg(F.min("id").alias("first"), F.first("n").alias("n"))
+        .withColumn("key", F.monotonically_increasing_id())
     )
 
 
@@ -134,18 +141,13 @@ def similar_groups(
     ship_package(spark)
     checkpoint_root(spark)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    summed = summarise(texts, words).checkpoint()
-
-    classes = summed.where("n > 0 AND id IS NOT NULL")
-    # A smaller set links only to its equals.
-    sets = (
-        classes.where(F.col("n") * (100 - percent) >= percent)
-        .groupBy("digest")
-        .agg(F.min("id").alias("first"), F.first("n").alias("n"), F.first("quarter").alias("quarter"))
-        .withColumn("key", F.monotonically_increasing_id())
+    summed = (
+        summarise(texts, words)
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("mark", F.xxhash64("digest"))
         .checkpoint()
     )
-    possible = possible_sets(sets, percent).checkpoint()
+    possible = possible_sets(summed, percent).checkpoint()
 
     wanted = possible.select(F.col("first").alias("id")).distinct()
     if possible.count() <= BROADCAST_KEYS:
@@ -168,7 +170,6 @@ def similar_groups(
         .withColumn("unshared", F.col("n") - F.col("shared"))
         .where(F.col("unshared") <= F.col("missing"))
         .withColumn("place", F.col("unshared") + F.row_number().over(of_set.orderBy("holders", "gram")))
-        .checkpoint()
     )
     pieces = (
         placed.groupBy("key", "n", F.floor(F.log2("holders")).alias("fragment"))
@@ -200,9 +201,10 @@ def similar_groups(
     alone = merged.join(groups, merged["part"] == groups["node"], "left_anti").select(
         F.col("part").alias("key"), F.col("whole").alias("component")
     )
-    named = group_of.union(alone).join(sets.select("key", "digest", "first"), "key")
+    named = group_of.union(alone).join(possible.select("key", "digest", "first"), "key")
     least = named.groupBy("component").agg(F.min("first").alias("group_first"))
     of_digest = named.join(least, "component").select("digest", "group_first")
+    classes = summed.where("n > 0 AND id IS NOT NULL")
     firsts = classes.groupBy("digest").agg(F.min("id").alias("first")).join(of_digest, "digest", "left")
     component = firsts.select("digest", F.coalesce("group_first", "first").alias("component_id"))
     return summed.join(component, "digest", "left").select(
