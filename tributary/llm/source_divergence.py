@@ -83,7 +83,9 @@ def share(count: Column, total: Column) -> Column:
 
 
 def shares(counts: np.ndarray, total: int) -> np.ndarray:
-    """The same as ``share`` for an array of counts, by long division in three steps."""
+    """The same as ``share`` for an array of counts; large totals are divided in three steps."""
+    if total < (1 << 63) // PARTS:
+        return (counts + 1) * PARTS // total + 1
     result, rest = np.divmod(counts + 1, total)
     for _ in range(3):
         digits, rest = np.divmod(rest * 1000, total)
