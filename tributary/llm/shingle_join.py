@@ -7,7 +7,7 @@ overlap is counted in each fragment by itself, and the counts are added up.
 Which pairs are counted follows from exact bounds, so no link is lost:
 
 * Equal sets are joined by their digest and go on as one.
-* A set that links to another shares nearly all its n-grams. One quarter of all
+* A set that links to another shares nearly all its n-grams. One sixth of all
   n-grams shows for most sets that they do not; only the rest are looked at whole.
 * Linked sets share one of their rarest n-grams. Of the sets that share such an
   n-gram, each is first paired with the plainest one. Where that leaves several
@@ -31,34 +31,34 @@ from tributary.llm.near_duplicates import shingle_sets
 from tributary.session import checkpoint_root, ship_package
 from tributary.sources.tables import table_path
 
-#: n-grams whose hash is below this are a quarter of all.
-QUARTER = np.uint64(1 << 62)
+#: n-grams whose hash is below this are a sixth of all: enough to tell most sets apart at the least cost.
+SIXTH = np.uint64((1 << 64) // 6)
 PARITY_PARTS = 512
 #: Keys of this many sets, at 16 bytes each, are small enough to go to all tasks.
 BROADCAST_KEYS = 2_000_000
 
 
 def summarise(documents: DataFrame, words: int) -> DataFrame:
-    """Id, set size, set digest and a quarter of the n-grams of each document."""
+    """Id, set size, set digest and a sixth of the n-grams of each document."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, quarters = [], [], []
+            sizes, digests, sixths = [], [], []
             for grams in shingle_sets(batch.column("text"), words):
                 sizes.append(len(grams))
                 digests.append(xxhash.xxh3_128_digest(grams.tobytes()))
-                quarters.append(grams[: np.searchsorted(grams, QUARTER)].view(np.int64))
+                sixths.append(grams[: np.searchsorted(grams, SIXTH)].view(np.int64))
             yield pa.record_batch(
                 {
                     "id": batch.column("id"),
                     "n": pa.array(sizes, pa.int64()),
                     "digest": pa.array(digests, pa.binary()),
-                    "quarter": pa.array(quarters, pa.list_(pa.int64())),
+                    "sixth": pa.array(sixths, pa.list_(pa.int64())),
                 }
             )
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(sums, f"id {kind}, n long, digest binary, quarter array<long>")
+    return documents.mapInArrow(sums, f"id {kind}, n long, digest binary, sixth array<long>")
 
 
 def whole_sets(documents: DataFrame, words: int) -> DataFrame:
@@ -90,18 +90,18 @@ def may_link(a: str, b: str, percent: int) -> Column:
 
 
 def possible_sets(summed: DataFrame, percent: int) -> DataFrame:
-    """The distinct sets that share enough of their quarter of n-grams with others to link to any.
+    """The distinct sets that share enough of their sixth of n-grams with others to link to any.
 
     Copies of a set are told by ``mark``, so an n-gram counts as shared only if different sets hold it.
     """
     # A smaller set links only to its equals.
     able = summed.where((F.col("n") * (100 - percent) >= percent) & F.col("id").isNotNull())
-    rows = able.select("row", "mark", F.explode("quarter").alias("gram"))
+    rows = able.select("row", "mark", F.explode("sixth").alias("gram"))
     repeated = rows.groupBy("gram").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low <> high")
     shared = rows.select("row", "gram").join(repeated.select("gram"), "gram").groupBy("row").agg(F.count("*").alias("shared"))
     missing = F.floor(F.col("n") * (100 - percent) / 100)
     return (
-        able.select("row", "digest", "id", "n", F.size("quarter").alias("size"))
+        able.select("row", "digest", "id", "n", F.size("sixth").alias("size"))
         .join(shared, "row", "left")
         .where(F.coalesce("shared", F.lit(0)) >= F.col("size") - missing)
         .groupBy("digest")
