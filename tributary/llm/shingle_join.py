@@ -17,13 +17,14 @@ Which pairs are counted follows from exact bounds, so no link is lost:
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.components import connected_components
@@ -38,6 +39,16 @@ PARITY_PARTS = 512
 BROADCAST_KEYS = 2_000_000
 
 
+def forget_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored.
+
+    It does so when the objects behind them are collected as garbage, which a
+    program with enough memory may never do by itself.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def summarise(documents: DataFrame, words: int) -> DataFrame:
     """Id, set size, set digest and a sixth of the n-grams of each document."""
 
@@ -149,6 +160,7 @@ def similar_groups(
     )
     possible = possible_sets(summed, percent).checkpoint()
 
+    forget_shuffles(spark)
     wanted = possible.select(F.col("first").alias("id")).distinct()
     if possible.count() <= BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
@@ -160,23 +172,34 @@ def similar_groups(
         .checkpoint()
     )
 
-    rows = chosen.select("key", "n", F.explode("grams").alias("gram"))
+    forget_shuffles(spark)
+    rows = chosen.select("key", F.explode("grams").alias("gram"))
     holders = rows.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
-    of_set = Window.partitionBy("key")
-    placed = (
-        rows.join(holders, "gram")
-        .withColumn("shared", F.count("*").over(of_set))
-        .withColumn("missing", F.floor(F.col("n") * (100 - percent) / 100))
-        .withColumn("unshared", F.col("n") - F.col("shared"))
-        .where(F.col("unshared") <= F.col("missing"))
-        .withColumn("place", F.col("unshared") + F.row_number().over(of_set.orderBy("holders", "gram")))
-    )
-    pieces = (
-        placed.groupBy("key", "n", F.floor(F.log2("holders")).alias("fragment"))
-        .agg(F.collect_list("gram").alias("grams"))
+    shared = rows.join(holders, "gram").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("holders", "gram"))).alias("shared"))
+    ordered = (
+        chosen.select("key", "n", "parities")
+        .join(shared, "key")
+        .select(
+            "key",
+            "n",
+            "parities",
+            F.floor(F.col("n") * (100 - percent) / 100).cast("int").alias("missing"),
+            (F.col("n") - F.size("shared")).cast("int").alias("unshared"),
+            F.transform("shared", lambda x: x["gram"]).alias("grams"),
+            F.transform("shared", lambda x: F.floor(F.log2(x["holders"])).cast("byte")).alias("fragments"),
+        )
+        .where("unshared <= missing")
         .checkpoint()
     )
-    rarest = placed.where(F.col("place") <= F.col("missing") + 1).select("gram", "key", "unshared")
+    forget_shuffles(spark)
+    fragment = F.col("fragment")
+    pieces = ordered.select("*", F.explode(F.array_distinct("fragments")).alias("fragment")).select(
+        "key",
+        "n",
+        "fragment",
+        F.slice("grams", F.array_position("fragments", fragment).cast("int"), F.size(F.filter("fragments", lambda f: f == fragment))).alias("grams"),
+    )
+    rarest = ordered.select("key", "unshared", F.explode(F.slice("grams", 1, F.col("missing") + 1 - F.col("unshared"))).alias("gram"))
     hubs = (
         rarest.groupBy("gram")
         .agg(F.min(F.struct("unshared", "key"))["key"].alias("hub"), F.count("*").alias("size"))
@@ -190,7 +213,7 @@ def similar_groups(
         .checkpoint()
     )
     groups = connected_components(linked(pairs, pieces, percent)).checkpoint()
-    others = remaining_pairs(members, chosen.select("key", "n", "parities"), groups, percent).join(pairs, ["a", "b"], "left_anti")
+    others = remaining_pairs(members, ordered.select("key", "n", "parities"), groups, percent).join(pairs, ["a", "b"], "left_anti")
     more = linked(others, pieces, percent).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
     merged = connected_components(more).select(F.col("node").alias("part"), F.col("component").alias("whole"))
 
