@@ -90,3 +90,34 @@ def test_topic_stream_keeps_old_records_that_come_late(spark, tmp_path):
     )
     query.awaitTermination()
     assert sorted(r.src_offset for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2]
+
+
+def test_strings_that_look_like_null_members_stay(spark):
+    values = {"a": ["x,", ":null,b", '{"k":null}', "q\\"], "b": {"c": None, "d": None}, "e": None, ",f": '":null,'}
+    text = json.dumps(values, separators=(",", ":"))
+    got = spark.createDataFrame([(text,)], "r string").select(drop_null_members(F.col("r"))).first()[0]
+    assert json.loads(got) == {"a": values["a"], "b": {}, ",f": values[",f"]}
+
+
+def test_a_far_year_ends_no_report(spark, tmp_path):
+    from tributary.streaming.report import AuditReportStream
+
+    root = str(tmp_path)
+    at = ts("2026-03-02 06:00:00.000")
+    times = ["2026-03-02 06:00:00", "400000-01-01 00:00:00"]
+    events = [(0, i, at, json.dumps({"dt": t, "type": "t", "area": "a"})) for i, t in enumerate(times)]
+    write_landed(spark, root, "audit_msgs", events)
+    items = [(0, i, at, json.dumps({"dt": t, "countryCode": "NO", "data": [{"type": "t", "score": 1}]})) for i, t in enumerate(times)]
+    write_landed(spark, root, "envelope_msgs", items)
+    spark.createDataFrame([(1, at, "a", "NO")], "poll_id bigint, polled_at timestamp, area string, countries string").write.parquet(f"{root}/region_polls.parquet")
+    jobs = (
+        audit.audit_minute_report, audit.audit_report_firings, audit.audit_watermark_status, audit.audit_minute_counts_plain,
+        audit.busiest_panes, cleaning.item_score_by_area_minute,
+    )
+    for job in jobs:
+        assert job(spark, root).count() == len(job(spark, root).collect()) == 2, job.__name__
+    assert len(audit.late_rate_by_area(spark, root).collect()) == 2
+    report = AuditReportStream(spark, f"{root}/out")
+    report.process(spark.read.parquet(f"{root}/audit_msgs.parquet"), 0)
+    report.flush()
+    assert sorted((r.window_start is None, r["count"]) for r in report.report().collect()) == [(False, 1), (True, 1)]

@@ -60,17 +60,15 @@ def integer_text(text: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
 
 
-# Removes members whose value is JSON null from compact JSON text, at any
-# depth.  In compact JSON a '"' directly after '{' or ',' always starts a key
-# (quotes inside strings are escaped), so the patterns cannot match inside a
-# string value.  The first pass drops null members that follow a comma, the
-# second a null member that opens its object.  Possessive repeats keep the
-# match from recursing over long strings.
-_NULL_AFTER_COMMA = r',"[^"\\]*+(?:\\.[^"\\]*+)*+":null(?=[,}])'
-_NULL_OPENING = r'\{"[^"\\]*+(?:\\.[^"\\]*+)*+":null(?:,|(?=\}))'
+# Members whose value is JSON null, in compact JSON text at any depth: first those
+# after a comma, then one that opens its object.  Both patterns also match every
+# whole string and put it back, so that a match never starts inside a string.
+# Possessive repeats keep the match from recursing over long strings.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NULL_AFTER_COMMA = rf"({_STRING})|,{_STRING}:null(?=[,}}])"
+_NULL_OPENING = rf"({_STRING})|(\{{){_STRING}:null(?:,|(?=\}}))"
 
 
 def drop_null_members(compact_json: Column) -> Column:
-    return F.regexp_replace(
-        F.regexp_replace(compact_json, _NULL_AFTER_COMMA, ""), _NULL_OPENING, "{"
-    )
+    dropped = F.regexp_replace(F.regexp_replace(compact_json, _NULL_AFTER_COMMA, "$1"), _NULL_OPENING, "$1$2")
+    return F.when(compact_json.contains(":null"), dropped).otherwise(compact_json)

@@ -13,6 +13,7 @@ messages where ``dt`` is event time as ``yyyy-MM-dd HH:mm:ss`` text.  The job
    (``audit_report_documents``),
 5. writes rows that are too late to a late-data log (``audit_late_log``).
 
+A window whose start does not fit a timestamp has a null ``window_start``.
 All steps are DataFrame operations; the only shuffles are the de-duplication
 (which shares its partitioning with the watermark window), the small per-bucket
 watermark table, the partial aggregation per pane and the late rows.
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.json_fields import is_json_object, with_text_fields
-from tributary.functions.times import format_epoch_ms, lenient_epoch_ms
+from tributary.functions.times import format_epoch_ms, lenient_epoch_ms, time_from_ms, window_start_ms
 from tributary.operators import lateness
 from tributary.session import use_utc
 from tributary.sources.tables import read_table
@@ -149,14 +150,14 @@ def audit_watermark_status(spark: SparkSession, root: str) -> DataFrame:
         *RECORD_KEY,
         "event_ms",
         "watermark_ms",
-        F.timestamp_millis("window_start_ms").alias("window_start"),
+        time_from_ms(F.col("window_start_ms")).alias("window_start"),
         "status",
     )
 
 
 def _pane_columns(df: DataFrame) -> list:
     return [
-        F.timestamp_millis("window_start_ms").alias("window_start"),
+        time_from_ms(F.col("window_start_ms")).alias("window_start"),
         "type",
         "area",
     ]
@@ -221,7 +222,7 @@ def audit_report_documents(spark: SparkSession, root: str) -> DataFrame:
 def audit_minute_counts_plain(spark: SparkSession, root: str) -> DataFrame:
     """Counts per (type, area, minute) over all usable rows, lateness ignored."""
     v = valid(spark, root).withColumn(
-        "window_start_ms", F.floor(F.col("event_ms") / WINDOW_MS).cast("bigint") * WINDOW_MS
+        "window_start_ms", window_start_ms(F.col("event_ms"), WINDOW_MS)
     )
     panes = v.groupBy("type", "area", "window_start_ms").agg(
         F.count(F.lit(1)).alias("count"), F.max("event_ms").alias("max_time_ms")
@@ -236,7 +237,7 @@ def audit_minute_counts_plain(spark: SparkSession, root: str) -> DataFrame:
 def late_rate_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Per area and hour: on-time, accepted-late and too-late event counts."""
     c = classified(spark, root).withColumn(
-        "hour_start", F.date_trunc("hour", F.timestamp_millis("window_start_ms"))
+        "hour_start", F.date_trunc("hour", time_from_ms(F.col("window_start_ms")))
     )
     return c.groupBy("area", "hour_start").agg(
         F.count(F.when(F.col("status") == lateness.ON_TIME, 1)).alias("on_time"),

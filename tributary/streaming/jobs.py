@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.functions.text import whitespace_tokens
+from tributary.functions.times import time_from_ms
 from tributary.operators.ordering import global_row_number
 from tributary.plans import cleaning, text, users
 from tributary.sinks.kafka import keyed_records
@@ -190,7 +191,7 @@ def keyed_span_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
     raw = reader.parquet(landing)
     key, ms, ok = keyed.parse_key_millis(F.col("line"))
     rows = raw.select(key.alias("key"), ms.alias("ms"), ok.alias("ok")).where("ok")
-    timed = rows.withColumn("event_time", F.timestamp_millis("ms")).withWatermark("event_time", "10 seconds")
+    timed = rows.withColumn("event_time", time_from_ms(F.col("ms"))).withWatermark("event_time", "10 seconds")
     spans = timed.groupBy("key", F.window("event_time", "3 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("row_count"), F.min("ms").alias("earliest_ms"), F.max("ms").alias("latest_ms")
     )
