@@ -175,3 +175,8 @@ def test_held_out_accuracy(spark, job, label):
     root = data_dir("sf0.1")
     found = job(spark, root).where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
     assert found.select(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > 0.9
+
+
+def test_no_document_is_toxic_without_labels(spark, folder, empty):
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    assert toxicity.drop_toxic(spark, documents, empty).count() == documents.count() > 0

@@ -175,6 +175,11 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below the toxicity threshold, with their columns unchanged."""
+    """Keep the documents that score below the toxicity threshold, with their columns unchanged.
+
+    Where the labels teach nothing, for instance because there are none, all documents stay.
+    """
     model = fit_toxicity(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+    if not model.pull.any():
+        return docs
     return docs.where(toxicity_score(model, F.col("text")) < TOXIC_FROM)
