@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.json_fields import integer_text, is_json_object, object_keys, with_text_fields
 from tributary.functions.times import time_from_ms
-from tributary.operators.ordering import previous_row_per_key
+from tributary.operators.ordering import numbered_per_key, previous_row_per_key
 from tributary.operators.topn import top_n, top_n_per_group
 from tributary.session import use_utc
 from tributary.sources.tables import read_table
@@ -98,6 +98,30 @@ def with_prior(applied: DataFrame) -> DataFrame:
     return p.withColumnRenamed("is_first", "is_insert")
 
 
+VERSIONED = ["name", "age", "sex", "create_time"]
+
+
+def history_points(applied: DataFrame) -> DataFrame:
+    """One row per user and update time: the values that arrived last for it, and when (``arrival``)."""
+    dated = applied.where(F.col("update_time").isNotNull())
+    last = F.max_by(F.struct(*VERSIONED), F.struct(*ARRIVAL)).alias("r")
+    points = dated.groupBy("user_id", "update_time").agg(last, F.max(F.struct(*ARRIVAL)).alias("arrival"))
+    return points.select("user_id", "update_time", "r.*", "arrival")
+
+
+def history_versions(points: DataFrame) -> DataFrame:
+    """Each user's versions in order of update time, valid from one change to the next."""
+    rows = previous_row_per_key(
+        points.select("user_id", "update_time", *VERSIONED), "user_id", ["update_time"], VERSIONED, bucket_ms=3_600_000
+    )
+    changed = F.col("is_first")
+    for c in VERSIONED:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"prior_{c}"))
+    starts = rows.where(changed).select("user_id", "update_time", *VERSIONED)
+    versions = numbered_per_key(starts, "user_id", "update_time", "version_no", "valid_to")
+    return versions.select("user_id", "version_no", F.col("update_time").alias("valid_from"), "valid_to", *VERSIONED)
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -184,6 +208,11 @@ def user_change_log(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def user_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each user with its validity interval, by update time and not by arrival."""
+    return history_versions(history_points(applied_records(spark, root)))
+
+
 def stale_update_detector(spark: SparkSession, root: str) -> DataFrame:
     """Applied records whose update time is older than the row they replaced."""
     p = with_prior(applied_records(spark, root))

@@ -59,10 +59,10 @@ class UserTableSync:
             F.max_by(F.struct(*users.COLUMNS[1:], "_arrival"), "_arrival").alias("r")
         ).select("user_id", "r.*")
 
-    def _merged(self, below: int, only: DataFrame | None = None) -> DataFrame:
+    def _merged(self, below: int, only: DataFrame | None = None, base_below: int = 1 << 62) -> DataFrame:
         """The table as of all batches below ``below``, for all users or those in ``only``."""
         spark = self.spark
-        base = state.latest_version_before(spark, self.bases, below)
+        base = state.latest_version_before(spark, self.bases, min(below, base_below))
         parts = [state.read_version(spark, self.bases, base, "rows")] if base is not None else []
         start = -1 if base is None else base
         parts += [
@@ -87,7 +87,8 @@ class UserTableSync:
         state.write_version(delta, self.deltas, batch_id, "rows")
         state.mark_committed(spark, self.deltas, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            state.write_version(self._merged(batch_id + 1), self.bases, batch_id, "rows")
+            # A repeated batch must not read the base that it writes.
+            state.write_version(self._merged(batch_id + 1, base_below=batch_id), self.bases, batch_id, "rows")
             state.mark_committed(spark, self.bases, batch_id)
         if self.jdbc_target:
             written = state.read_version(spark, self.deltas, batch_id, "rows")
