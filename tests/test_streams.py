@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -69,6 +70,39 @@ def test_cleaning_stream(spark, tmp_path):
     assert got == want
 
 
+def test_cleaning_keeps_the_last_dimension_when_a_load_fails(spark, tmp_path):
+    """The envelope and the polls are made up for the test."""
+    from tests.conftest import ts
+
+    sent = {}
+    polls = [spark.createDataFrame([(1, ts("2026-03-02 06:00:00.000"), area, "NO")], "poll_id long, polled_at timestamp, area string, countries string") for area in ("a", "b")]
+
+    def fails():
+        raise ConnectionError("made up for the test")
+
+    value = '{"dt": "2026-03-02 06:01:00", "countryCode": "NO", "data": [{"k": 1}]}'
+    batch = spark.createDataFrame([(0, 1, ts("2026-03-02 06:01:00.000"), value)], "src_partition int, src_offset bigint, broker_ts timestamp, value string")
+    areas = []
+    for number, load in ((0, lambda: polls[0]), (1, fails), (0, lambda: polls[1]), (1, lambda: polls[1]), (2, lambda: polls[1])):
+        stream = jobs.CleaningStream(spark, load, str(tmp_path), record_writer=lambda records, n: sent.update({n: records.collect()}))
+        stream.process(batch, number)
+        areas.append(spark.read.parquet(f"{tmp_path}/records/batch={number:012d}").first().area)
+    assert areas == ["a", "a", "a", "a", "b"]
+    assert [r.key for n in range(3) for r in sent[n]] == ["0:1:0"] * 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_cleaning_with_new_polls_between_batches_equals_one_job(spark, scale):
+    from tributary.streaming.refreshed_cleaning import clean_in_batches
+
+    found = clean_in_batches(spark, data_dir(scale)).collect()
+    assert all(r.matches for r in found)
+    main = sorted((r.src_partition, r.src_offset, r.item_index, r.area, r.record) for r in found if r.source == "main")
+    want = cleaning.clean_nested_events(spark, data_dir(scale)).select("src_partition", "src_offset", "item_index", "area", "record")
+    assert sorted(map(repr, main)) == sorted(repr(tuple(r)) for r in want.collect())
+    assert any(r.area is None for r in found if r.source == "early")
+
+
 def test_counter_source_resumes_per_source(spark, tmp_path):
     ticks_path = os.path.join(data_dir(ROOT), "counter_ticks.parquet")
     all_ticks = spark.read.parquet(ticks_path)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.text import split_keep_inner
+from tributary.operators.joins import broadcast_if_small
 
 
 def snapshot_versions(polls: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def version_in_force(
     bucket its validity interval touches, and each event joins the rows of its
     own bucket, of which exactly one interval holds it.  The bucket table has
     one row per (version, bucket), bounded by the time span covered and the
-    number of versions, never by the event volume, so it is broadcast.
+    number of versions, not by the event volume; it is broadcast while it is small.
     ``last_event_at`` is a column (for example a scalar subquery) giving the
     latest event time, which bounds the open interval of the last version.
     """
@@ -96,6 +97,6 @@ def version_in_force(
         & (spans["valid_from"] <= keyed[at])
         & (spans["valid_to"].isNull() | (keyed[at] < spans["valid_to"]))
     )
-    return keyed.join(F.broadcast(spans), cond, "left").select(
+    return keyed.join(broadcast_if_small(spans), cond, "left").select(
         *[keyed[c] for c in events.columns], spans["version_no"]
     )

@@ -69,6 +69,13 @@ def read_topic_stream(
     return stream.dropDuplicates(RECORD_KEY)
 
 
+def topic_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of distinct records from a landing folder, or from any stream of topic records."""
+    if isinstance(source, DataFrame):
+        return source.dropDuplicates([c for c in source.columns if c not in ("broker_ts", "value")])
+    return read_topic_stream(spark, source, max_files_per_trigger)
+
+
 def read_kafka_topic(
     spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest"
 ) -> DataFrame:

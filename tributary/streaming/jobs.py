@@ -7,6 +7,9 @@ batch exactly once.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +18,11 @@ from tributary.functions.text import whitespace_tokens
 from tributary.functions.times import time_from_ms
 from tributary.operators.ordering import global_row_number
 from tributary.plans import cleaning, text, users
-from tributary.sinks.kafka import keyed_records
 from tributary.sources import dimension
-from tributary.sources.topics import ARRIVAL, RECORD_KEY, read_topic_stream
+from tributary.sources.topics import ARRIVAL, RECORD_KEY, read_topic_stream, topic_stream
+from tributary.streaming import state
+
+log = logging.getLogger(__name__)
 
 TEXT_LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line string"
 
@@ -89,55 +94,80 @@ def user_sql_projection(spark: SparkSession, landing: str, out: str, checkpoint:
 
 
 class CleaningStream:
-    """Cleaned records per micro-batch, with the dimension re-read every batch.
+    """Cleaned records per micro-batch, with a dimension that is read again for every batch.
 
     ``load_polls()`` returns the poll log as it is when the batch runs, so new
-    polls are picked up between batches.  Each envelope uses the version in
-    force when it arrived; failed and empty polls keep the previous version.
-    Output rows are Kafka-shaped: a key from partition, offset and item index
-    and the record JSON as value, written per batch id with overwrite.
+    polls are picked up between batches. The snapshots that a batch uses are
+    stored under its batch id: a repeated batch uses the same ones, and a batch
+    whose load fails uses those of the batch before. Each envelope gets the area
+    in force when it arrived, none before the first usable poll.
+
+    Output rows have the shape of topic records: a key from the record's identity
+    and the item's index, and the cleaned record as value. They are written per
+    batch id with overwrite, and go to ``record_writer(records, batch_id)`` if
+    there is one, for example to send them on with ``sinks.kafka.write_topic``.
+    Unusable envelopes are kept apart with a reason.
     """
 
-    def __init__(self, spark: SparkSession, load_polls, out: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        load_polls: Callable[[], DataFrame],
+        out: str,
+        identity: Sequence[str] = RECORD_KEY,
+        record_writer: Callable[[DataFrame, int], None] | None = None,
+    ):
         self.spark = spark
         self.load_polls = load_polls
         self.out = out.rstrip("/")
+        self.identity = list(identity)
+        self.record_writer = record_writer
+
+    def _versions(self, batch_id: int) -> DataFrame:
+        """The dimension snapshots for a batch: stored ones if it is repeated, else new, else the last good ones."""
+        root = f"{self.out}/dimension"
+        if batch_id not in state.committed_versions(self.spark, root):
+            try:
+                state.write_version(dimension.snapshot_versions(self.load_polls()), root, batch_id, "versions")
+            except Exception:
+                last = state.latest_version_before(self.spark, root, batch_id)
+                if last is None:
+                    raise
+                log.warning("the dimension could not be read; batch %d keeps the last one", batch_id, exc_info=True)
+                state.write_version(state.read_version(self.spark, root, last, "versions"), root, batch_id, "versions")
+            state.mark_committed(self.spark, root, batch_id)
+        return state.read_version(self.spark, root, batch_id, "versions")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         cleaning.use_utc(spark)
-        env = cleaning.decode_envelopes(batch.distinct()).persist()
+        versions = self._versions(batch_id)
+        env = cleaning.decode_envelopes(batch.distinct(), self.identity).persist()
         try:
-            env.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason", "value").write.mode(
+            env.where(F.col("reason").isNotNull()).select(*self.identity, "reason", "value").write.mode(
                 "overwrite"
             ).parquet(f"{self.out}/rejects/batch={batch_id:012d}")
-            versions = dimension.snapshot_versions(self.load_polls())
             accepted = env.where(F.col("reason").isNull())
-            last = accepted.select(F.max("broker_ts")).scalar()
-            tagged = dimension.version_in_force(accepted, versions, "broker_ts", last)
-            countries = dimension.invert_areas(versions)
-            tagged = tagged.join(
-                F.broadcast(countries),
-                (tagged["version_no"] == countries["version_no"]) & (tagged["country_code"] == countries["country"]),
-                "left",
-            ).select(*[tagged[c] for c in tagged.columns], countries["area"])
-            items = cleaning.flatten(tagged)
+            items = cleaning.flatten(cleaning.tag_areas(accepted, versions, accepted.select(F.max("broker_ts")).scalar()))
             records = items.select(
-                *RECORD_KEY,
+                F.concat_ws(":", *(F.col(c).cast("string") for c in [*self.identity, "item_index"])).alias("key"),
+                cleaning.record_json(F.col("item"), F.col("area"), F.col("dt")).alias("value"),
+                *self.identity,
                 "item_index",
                 "area",
-                cleaning.record_json(F.col("item"), F.col("area"), F.col("dt")).alias("record"),
-            )
-            keyed_records(records, [*RECORD_KEY, "item_index"], F.col("record")).write.mode("overwrite").parquet(
-                f"{self.out}/records/batch={batch_id:012d}"
             )
+            path = f"{self.out}/records/batch={batch_id:012d}"
+            records.write.mode("overwrite").parquet(path)
+            if self.record_writer:
+                self.record_writer(spark.read.parquet(path).select("key", "value"), batch_id)
         finally:
             env.unpersist()
 
-    def start(self, landing: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
-        stream = read_topic_stream(self.spark, landing, max_files_per_trigger)
+    def start(self, source: str | DataFrame, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+        """``source`` is a landing folder or a stream of topic records."""
         return (
-            stream.writeStream.foreachBatch(self.process)
+            topic_stream(self.spark, source, max_files_per_trigger)
+            .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators.ordering import arrival_slices
 from tributary.plans import keyed
 from tributary.session import scratch_path, use_utc
 from tributary.sources.tables import read_table
@@ -25,18 +26,6 @@ def line_windows(spark: SparkSession, out: str, **functions) -> ClosedWindows:
     )
 
 
-def arrival_slices(lines: DataFrame, count: int) -> list[DataFrame]:
-    """The table cut by arrival time into up to ``count`` parts of about equal size."""
-    at = F.unix_micros("arrived_at")
-    cuts = lines.select(F.percentile_approx(at, [i / count for i in range(1, count)], 10_000)).first()[0] or []
-    edges = [None, *sorted(set(cuts)), None]
-    slices = []
-    for low, high in zip(edges[:-1], edges[1:], strict=True):
-        above = F.lit(True) if low is None else at > low
-        slices.append(lines.where(above & (F.lit(True) if high is None else at <= high)))
-    return slices
-
-
 def reordered_lines(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
     """Each parsed line with its window and its place there in event-time order; late lines have no place.
 
@@ -47,7 +36,7 @@ def reordered_lines(spark: SparkSession, root: str, batches: int = 3) -> DataFra
     folder = scratch_path(spark, "reordered-lines")
     windows = line_windows(spark, f"{folder}/out")
     lines = read_table(spark, root, "burst_lines").select("line_id", "arrived_at", "line")
-    for number, part in enumerate(arrival_slices(lines, batches)):
+    for number, part in enumerate(arrival_slices(lines, "arrived_at", batches)):
         part.write.parquet(f"{folder}/landing/{number}")
         stream = spark.readStream.schema(LINES).parquet(f"{folder}/landing/*")
         windows.start(stream, f"{folder}/checkpoint").awaitTermination()

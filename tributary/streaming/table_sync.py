@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tributary.plans import users
 from tributary.sinks import jdbc
-from tributary.sources.topics import ARRIVAL, read_topic_stream
+from tributary.sources.topics import ARRIVAL, topic_stream
 from tributary.streaming import state
 
 ROW_SCHEMA = (
@@ -95,8 +95,9 @@ class UserTableSync:
             current = self._merged(1 << 62, written)
             jdbc.upsert(spark, current.select(*users.COLUMNS), key="user_id", **self.jdbc_target)
 
-    def start(self, landing: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-        stream = read_topic_stream(self.spark, landing, max_files_per_trigger)
+    def start(self, source: str | DataFrame, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+        """``source`` is a landing folder or a stream of topic records."""
+        stream = topic_stream(self.spark, source, max_files_per_trigger)
         return (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
