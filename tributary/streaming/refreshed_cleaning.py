@@ -7,32 +7,17 @@ from pyspark.sql import functions as F
 
 from tributary.operators.ordering import arrival_slices
 from tributary.plans import cleaning
-from tributary.session import scratch_path, use_utc
+from tributary.session import scratch_path
 from tributary.sources.tables import read_table
 from tributary.streaming.jobs import CleaningStream
 
-IDENTITY = ["source", "src_partition", "src_offset"]
-
-
-def all_envelopes(spark: SparkSession, root: str) -> DataFrame:
-    """Envelopes received while the service starts (``early``) and later (``main``)."""
-    use_utc(spark)
-
-    def of(table: str, source: str) -> DataFrame:
-        return read_table(spark, root, table).select(
-            F.lit(source).alias("source"), F.col("src_partition").cast("long"), "src_offset", "broker_ts", "value"
-        )
-
-    return of("envelope_msgs", "main").unionByName(of("early_envelopes", "early"))
-
-
 def clean_in_batches(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
     """Each item that the stream or the batch job gives, and whether both agree on its area and record.
 
     Envelopes land in slices of arrival time. The stream starts with the polls
     of its first slice only, and again for each further one.
     """
-    envelopes = all_envelopes(spark, root)
+    envelopes = cleaning.all_envelopes(spark, root)
     polls = read_table(spark, root, "region_polls")
     folder = scratch_path(spark, "refreshed-cleaning")
     for number, part in enumerate(arrival_slices(envelopes, "broker_ts", batches)):
@@ -41,11 +26,11 @@ def clean_in_batches(spark: SparkSession, root: str, batches: int = 3) -> DataFr
         last = spark.read.parquet(path).agg(F.max("broker_ts")).first()[0]
         known = polls.where(F.col("polled_at") <= F.lit(last))
         stream = spark.readStream.schema(envelopes.schema).parquet(f"{folder}/landing/*")
-        job = CleaningStream(spark, lambda known=known: known, f"{folder}/out", IDENTITY)
+        job = CleaningStream(spark, lambda known=known: known, f"{folder}/out", cleaning.IDENTITY)
         job.start(stream, f"{folder}/checkpoint").awaitTermination()
 
-    item = [*IDENTITY, "item_index"]
-    accepted = cleaning.decode_envelopes(envelopes.distinct(), IDENTITY).where(F.col("reason").isNull())
+    item = [*cleaning.IDENTITY, "item_index"]
+    accepted = cleaning.decode_envelopes(envelopes.distinct(), cleaning.IDENTITY).where(F.col("reason").isNull())
     tagged = cleaning.tag_areas(accepted, cleaning.region_versions(spark, root), envelopes.select(F.max("broker_ts")).scalar())
     at_once = cleaning.flatten(tagged).select(
         *item, F.struct("area", cleaning.record_json(F.col("item"), F.col("area"), F.col("dt")).alias("record")).alias("batch")
