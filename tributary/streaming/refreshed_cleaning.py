@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.ordering import arrival_slices
 from tributary.plans import cleaning
 from tributary.session import scratch_path
 from tributary.sources.tables import read_table
 from tributary.streaming.jobs import CleaningStream
+from tributary.streaming.landing import land_in_slices
 
 def clean_in_batches(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
     """Each item that the stream or the batch job gives, and whether both agree on its area and record.
@@ -20,12 +20,9 @@ def clean_in_batches(spark: SparkSession, root: str, batches: int = 3) -> DataFr
     envelopes = cleaning.all_envelopes(spark, root)
     polls = read_table(spark, root, "region_polls")
     folder = scratch_path(spark, "refreshed-cleaning")
-    for number, part in enumerate(arrival_slices(envelopes, "broker_ts", batches)):
-        path = f"{folder}/landing/{number}"
-        part.write.parquet(path)
-        last = spark.read.parquet(path).agg(F.max("broker_ts")).first()[0]
+    for stream, part in land_in_slices(envelopes, "broker_ts", batches, f"{folder}/landing"):
+        last = part.agg(F.max("broker_ts")).first()[0]
         known = polls.where(F.col("polled_at") <= F.lit(last))
-        stream = spark.readStream.schema(envelopes.schema).parquet(f"{folder}/landing/*")
         job = CleaningStream(spark, lambda known=known: known, f"{folder}/out", cleaning.IDENTITY)
         job.start(stream, f"{folder}/checkpoint").awaitTermination()
 

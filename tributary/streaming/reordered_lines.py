@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.ordering import arrival_slices
 from tributary.plans import keyed
 from tributary.session import scratch_path, use_utc
 from tributary.sources.tables import read_table
+from tributary.streaming.landing import land_in_slices
 from tributary.streaming.windows import ClosedWindows
 
 LINES = "line_id bigint, arrived_at timestamp, line string"
@@ -36,9 +36,7 @@ def reordered_lines(spark: SparkSession, root: str, batches: int = 3) -> DataFra
     folder = scratch_path(spark, "reordered-lines")
     windows = line_windows(spark, f"{folder}/out")
     lines = read_table(spark, root, "burst_lines").select("line_id", "arrived_at", "line")
-    for number, part in enumerate(arrival_slices(lines, "arrived_at", batches)):
-        part.write.parquet(f"{folder}/landing/{number}")
-        stream = spark.readStream.schema(LINES).parquet(f"{folder}/landing/*")
+    for stream, _ in land_in_slices(lines, "arrived_at", batches, f"{folder}/landing"):
         windows.start(stream, f"{folder}/checkpoint").awaitTermination()
     windows.finish()
     start = F.try_subtract(F.col("ms"), F.pmod(F.col("ms"), F.lit(keyed.WINDOW_MS).cast("long")))
