@@ -105,8 +105,18 @@ def test_bucketed_watermark_matches_row_by_row_model(spark):
         "src_partition int, src_offset bigint, arrival_ms bigint, event_ms bigint, type string, area string",
     ).withColumn("broker_ts", F.timestamp_millis("arrival_ms"))
     expected = model([(i, e) for i, _, e in rows], 60_000, 10_000, 30_000)
-    for bucket_ms in (1, 1000, 3_600_000):
+    for bucket_ms in (1, 10, 1000, 3_600_000):
         got = sorted(
             (r.src_offset, r.watermark_ms, r.status) for r in classify(df, bucket_ms=bucket_ms).collect()
         )
         assert [(w, s) for _, w, s in got] == expected
+
+
+def test_rows_of_one_second_are_spread_over_tasks(spark):
+    """A replay delivers everything within a second; no task may get more than its share."""
+    rows = spark.range(20_000).select(
+        F.timestamp_millis(F.lit(BASE) + F.col("id") % 1000).alias("broker_ts"), F.lit(0).alias("src_partition"),
+        F.col("id").alias("src_offset"), (F.lit(BASE) - F.col("id")).alias("event_ms"),
+    )
+    sizes = [r["count"] for r in classify(rows, bucket_ms=lateness.BUCKET_MS).groupBy(lateness.BUCKET).count().collect()]
+    assert len(sizes) == 100 and max(sizes) == 200

@@ -12,11 +12,12 @@ shared by all keys.  A row's tumbling window is ``[start, start + width)`` and
 * ``too_late``       otherwise: the row only goes to the late output.
 
 The watermark is a running maximum over arrival order.  A single global window
-would run in one task, so arrival time is cut into buckets: a window
-partitioned by bucket gives the running maximum inside each bucket, and a small
-per-bucket table (one row per bucket, bounded by the time span and not by the
-data volume) carries the maximum of all earlier buckets.  Rows of one bucket
-stream through one sorted task; the bucket width bounds that task's size.
+would run in one task, so arrival time is cut into short buckets: a window
+partitioned by bucket gives the running maximum inside each bucket, and a table
+with one row per bucket carries the maximum of all earlier buckets.  That table
+is summed up by longer spans in the same way, so only one row per span is
+ordered in a single task.  Buckets of a few milliseconds keep a burst, such as
+a replay of hours within seconds, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ LATE_ACCEPTED = "late_accepted"
 TOO_LATE = "too_late"
 
 BUCKET = "_arrival_bucket"
+#: Default width of a bucket, and the buckets in a span.
+BUCKET_MS = 10
+SPAN_BUCKETS = 6_000
 
 
 def arrival_bucket(arrival_ts: Column, bucket_ms: int) -> Column:
@@ -46,7 +50,7 @@ def classify_arrivals(
     window_ms: int,
     delay_ms: int,
     grace_ms: int,
-    bucket_ms: int = 1000,
+    bucket_ms: int = BUCKET_MS,
     initial_max_ms: int | None = None,
 ) -> DataFrame:
     """Add ``watermark_ms``, ``window_start_ms``, ``last_ms``, ``status`` and
@@ -63,28 +67,28 @@ def classify_arrivals(
         rows = rows.withColumn(BUCKET, arrival_bucket(F.col(arrival[0]), bucket_ms))
     t = F.col(time_ms)
 
-    # Running maximum inside each bucket, and the bucket's own maximum, in one
-    # pass over rows sorted within the bucket.
-    inside = Window.partitionBy(BUCKET).orderBy(*arrival).rowsBetween(
-        Window.unboundedPreceding, -1
+    # The greatest time of all earlier buckets: of those in the same span, and of
+    # earlier spans.  The table comes from the same bucket-partitioned rows as the
+    # window below, so both share one shuffle of the input, and so do both uses of
+    # the table.
+    per_bucket = (
+        rows.groupBy(BUCKET)
+        .agg(F.max(t).alias("_bucket_max"))
+        .withColumn("_span", F.floor(F.col(BUCKET) / SPAN_BUCKETS))
+        .repartition("_span")
     )
-    rows = rows.withColumn("_max_before_in_bucket", F.max(t).over(inside)).withColumn(
-        "_bucket_max", F.max(t).over(Window.partitionBy(BUCKET))
+    in_span = Window.partitionBy("_span").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = per_bucket.groupBy("_span").agg(F.max("_bucket_max").alias("_span_max")).select(
+        "_span",
+        F.max("_span_max").over(earlier).alias("_max_before_span"),
+        F.max("_span_max").over(Window.partitionBy()).alias("_max_overall"),
     )
-
-    # One row per bucket: the greatest time of all earlier buckets, and of all
-    # rows.  The table has one row per bucket (bounded by the time span, not by
-    # the data volume), so ordering it in one task is cheap.  It is derived
-    # from the same bucket-partitioned rows, so both branches share one
-    # shuffle of the input.
-    per_bucket = rows.groupBy(BUCKET).agg(F.max("_bucket_max").alias("_bucket_max"))
-    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(
-        BUCKET,
-        F.max("_bucket_max").over(earlier).alias("_max_before_bucket"),
-        F.max("_bucket_max").over(Window.partitionBy()).alias("_max_overall"),
+    carried = per_bucket.withColumn("_max_in_span", F.max("_bucket_max").over(in_span)).join(spans, "_span").select(
+        BUCKET, F.greatest("_max_in_span", "_max_before_span").alias("_max_before_bucket"), "_max_overall"
     )
-    rows = rows.drop("_bucket_max").join(carried, BUCKET, "left")
+    inside = Window.partitionBy(BUCKET).orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_max_before_in_bucket", F.max(t).over(inside)).join(carried, BUCKET, "left")
 
     carried_in = F.lit(initial_max_ms if initial_max_ms is not None else 0).cast("bigint")
     watermark = (

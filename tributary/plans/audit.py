@@ -34,7 +34,7 @@ from tributary.sources.topics import ARRIVAL, RECORD_KEY, distinct_records
 WINDOW_MS = 60_000
 DELAY_MS = 10_000
 GRACE_MS = 30_000
-BUCKET_MS = 1_000
+BUCKET_MS = lateness.BUCKET_MS
 REPORT_KEYS = ["type", "area"]
 TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
 
