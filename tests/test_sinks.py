@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.clients import FolderBulkClient, FolderListClient, read_index
 from tests.conftest import data_dir, ts
 from tributary.plans import audit, text, users
 from tributary.sinks import jdbc
-from tributary.sinks.kv_list import FolderListClient, push_lists
+from tributary.sinks.kv_list import push_lists
 from tributary.sinks.row_writer import write_rows
-from tributary.sinks.search_index import FolderBulkClient, index_documents, read_index
+from tributary.sinks.search_index import index_documents
 from tributary.streaming.table_sync import UserTableSync
 
 ROOT = "sf0.001"

@@ -9,9 +9,6 @@ retried task pushes its values again.
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -34,20 +31,3 @@ def push_lists(
         .sortWithinPartitions(key_col, *order_cols)
         .foreachPartition(push)
     )
-
-
-class FolderListClient:
-    """Records ``LPUSH`` commands as JSON lines, one file per task."""
-
-    def __init__(self, folder: str):
-        os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f"lpush-{uuid.uuid4().hex}.jsonl")
-        self.handle = open(self.path, "w", encoding="utf-8")
-        self.seq = 0
-
-    def lpush(self, key, value) -> None:
-        self.handle.write(json.dumps({"key": key, "value": value, "seq": self.seq}) + "\n")
-        self.seq += 1
-
-    def close(self) -> None:
-        self.handle.close()
