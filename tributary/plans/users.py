@@ -112,7 +112,7 @@ def history_points(applied: DataFrame) -> DataFrame:
 def history_versions(points: DataFrame) -> DataFrame:
     """Each user's versions in order of update time, valid from one change to the next."""
     rows = previous_row_per_key(
-        points.select("user_id", "update_time", *VERSIONED), "user_id", ["update_time"], VERSIONED, bucket_ms=3_600_000
+        points.select("user_id", "update_time", *VERSIONED), "user_id", ["update_time"], VERSIONED, bucket_ms=60_000
     )
     changed = F.col("is_first")
     for c in VERSIONED:
