@@ -121,3 +121,35 @@ def test_a_far_year_ends_no_report(spark, tmp_path):
     report.process(spark.read.parquet(f"{root}/audit_msgs.parquet"), 0)
     report.flush()
     assert sorted((r.window_start is None, r["count"]) for r in report.report().collect()) == [(False, 1), (True, 1)]
+
+
+def test_values_that_are_not_strings_keep_their_text(spark):
+    """Numbers are spelt as sent, also inside objects, and digits inside strings stay as they are."""
+    sent = {
+        "1.50": "1.50",
+        "1e3": "1e3",
+        "-0": "-0",
+        "7": "7",
+        "1.2345678901234567890123456789": "1.2345678901234567890123456789",
+        "true": "true",
+        "null": None,
+        '"1.50, 2.0]"': "1.50, 2.0]",
+        '"a\\"1.0,"': 'a"1.0,',
+        '{"x":1.10,"y":["2.0",3.00]}': '{"x":1.10,"y":["2.0",3.00]}',
+    }
+    at = ts("2026-03-02 06:00:00.000")
+    payload = '{"n": 0.10, "dt": "2026-03-02 06:00:00", "type": %s, "countryCode": %s, "area": "v1.0 3.5", "data": [2.50]}'
+    rows = [(0, i, at, payload % (value, value)) for i, value in enumerate(sent)]
+    records = spark.createDataFrame(rows, "src_partition int, src_offset bigint, broker_ts timestamp, value string")
+    events = audit.decode_audit(records).orderBy("src_offset").collect()
+    assert [e.type for e in events] == list(sent.values())
+    assert {(e.area, e.dt, e.is_object) for e in events} == {("v1.0 3.5", "2026-03-02 06:00:00", True)}
+    headers = cleaning.decode_envelopes(records).orderBy("src_offset").collect()
+    assert [h.country_code for h in headers] == list(sent.values())
+
+
+def test_malformed_numbers_do_not_become_readable(spark):
+    at = ts("2026-03-02 06:00:00.000")
+    rows = [(0, i, at, f'{{"a": 1.5, "type": {bad}, "dt": "x"}}') for i, bad in enumerate(["01.5", "1.", "--1.5", "1.5.2"])]
+    records = spark.createDataFrame(rows, "src_partition int, src_offset bigint, broker_ts timestamp, value string")
+    assert {(r.is_object, r.dt) for r in audit.decode_audit(records).collect()} == {(False, None)}

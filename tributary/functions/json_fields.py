@@ -1,7 +1,8 @@
 """Reading fields out of JSON payloads without leaving the JVM.
 
 Fields are read as text: a JSON string gives its value without quotes and any
-other JSON value (number, object, array, boolean) gives its JSON text, so a
+other JSON value (number, object, array, boolean) gives its JSON text, numbers as
+they were written, so a
 ``userId`` sent as ``100123`` or ``"100123"`` reads the same.  Absent fields
 and JSON nulls both read as null.
 """
@@ -10,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def is_json_object(payload: Column) -> Column:
@@ -32,10 +32,31 @@ def object_keys(payload: Column) -> Column:
     return F.json_object_keys(payload)
 
 
-def text_fields(payload: Column, names: list[str]) -> Column:
-    """A struct with one text field per name."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return F.from_json(payload, schema)
+# The JSON parser respells numbers: 1.50 becomes 1.5, 1e3 becomes 1000.0, and long
+# decimals lose digits.  Payloads with such a number are parsed with every number
+# as a marked string, and the marks are taken out of the fields afterwards.
+_MARK = "\ufdd0"
+_RESPELT = r"[0-9][.eE][0-9+-]|-0"
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}\]])"
+)
+
+
+def _mark_numbers(payload: Column) -> Column:
+    marked = F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.when(payload.rlike(_RESPELT) & ~payload.contains(_MARK), marked).otherwise(payload)
+
+
+def _unmark_numbers(text: Column, payload: Column) -> Column:
+    plain = F.regexp_replace(text, f'"?{_MARK}"?', "")
+    return F.when(text.contains(_MARK) & ~payload.contains(_MARK), plain).otherwise(text)
+
+
+def field_text(payload: Column, name: str) -> Column:
+    """One field of the outermost object as text."""
+    fields = F.from_json(_mark_numbers(payload), f"struct<`{name}`: string>")
+    return _unmark_numbers(fields[name], payload)
 
 
 def with_text_fields(
@@ -47,7 +68,8 @@ def with_text_fields(
     parse per field access or copy it into later expressions.
     """
     aliases = aliases or names
-    return df.select("*", F.json_tuple(F.col(payload), *names).alias(*aliases))
+    fields = df.select("*", F.json_tuple(_mark_numbers(F.col(payload)), *names).alias(*aliases))
+    return fields.select(*df.columns, *[_unmark_numbers(F.col(a), F.col(payload)).alias(a) for a in aliases])
 
 
 def number_text(text: Column) -> Column:
