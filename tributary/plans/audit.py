@@ -44,9 +44,10 @@ def landed_audit(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "audit_msgs")
 
 
-def decode_audit(records: DataFrame) -> DataFrame:
-    """Decoded fields of each row and a reject reason (null when usable)."""
-    fields = with_text_fields(records.select(*RECORD_KEY, "broker_ts", "value"), "value", ["dt", "type", "area"])
+def decode_audit(records: DataFrame, *more: str) -> DataFrame:
+    """Decoded fields of each row, those named in ``more`` too, and a reject reason (null when usable)."""
+    names = ["dt", "type", "area", *more]
+    fields = with_text_fields(records.select(*RECORD_KEY, "broker_ts", "value"), "value", names)
     # The event time is computed in a one-element generator so that filters
     # on it are not pushed below it and the time is parsed once per row.
     decoded = fields.select(
@@ -185,12 +186,13 @@ def audit_report_firings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def late_lines(classified_rows: DataFrame) -> DataFrame:
-    """Too-late rows as ``millis<TAB>type<TAB>area`` lines for the late-data topic."""
+def late_lines(classified_rows: DataFrame, *more: str) -> DataFrame:
+    """Too-late rows as ``millis<TAB>type<TAB>area`` lines for the late-data topic, with the columns in ``more``."""
     return classified_rows.where(F.col("status") == lateness.TOO_LATE).select(
         *RECORD_KEY,
         "event_ms",
         F.concat_ws("\t", F.col("event_ms").cast("string"), "type", "area").alias("line"),
+        *more,
     )
 
 
