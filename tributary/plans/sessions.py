@@ -6,7 +6,7 @@ and give the same result in whatever order events arrive (``streaming.cells``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.times import lenient_epoch_ms, window_start_ms
@@ -66,7 +66,7 @@ def sessions(cells: DataFrame) -> DataFrame:
 def audit_activity(records: DataFrame) -> DataFrame:
     """Audit events per area and minute."""
     events = audit.decode_audit(records).where(F.col("reason").isNull())
-    return _per_minute(events, F.col("event_ms"), "audits")
+    return _per_minute(events, F.col("event_ms"), "audits", F.lit(1))
 
 
 def item_activity(tagged: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def item_activity(tagged: DataFrame) -> DataFrame:
     return _per_minute(timed.where(F.col("dt_ms") != 0), F.col("dt_ms"), "items", F.size("items"))
 
 
-def _per_minute(rows: DataFrame, ms, name: str, number=F.lit(1)) -> DataFrame:
+def _per_minute(rows: DataFrame, ms: Column, name: str, number: Column) -> DataFrame:
     counts = {"items": F.lit(0), "audits": F.lit(0), name: number}
     single = rows.select(
         "area", window_start_ms(ms, MINUTE_MS).alias("minute_ms"), *(n.cast("long").alias(c) for c, n in counts.items())
