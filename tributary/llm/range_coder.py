@@ -17,7 +17,7 @@ import numpy as np
 
 #: Ids in a block, and blocks coded side by side.
 BLOCK = 4096
-LANES = 2048
+LANES = 1024
 #: Remembered predictions per order and block; contexts share them by a hash.
 SLOT_BITS = 11
 #: The mixed shares of all ids add up to this, hit rates and shares of size classes to RATE.
