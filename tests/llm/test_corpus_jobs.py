@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from tributary.llm import byte_bpe, html_text, language_model, mixing, near_duplicates, quality_rules, quality_votes
 from tributary.llm import range_coder, text_search, token_files, toxicity
@@ -152,6 +153,31 @@ def test_article_in_a_wrapper_is_kept(wrapper):
     assert html_text.main_text(html) == "Text"
 
 
+@pytest.mark.parametrize(
+    "extra",
+    [
+        '<span class="advertisement">Buy <span>this</span> now</span>',
+        '<a class="share" href="#">Share</a>',
+        '<div id="respond">Write a comment</div>',
+        '<section class="user-comments"><p>First!</p></section>',
+        '<div class="cookiebanner">We use cookies</div>',
+        "<b hidden>Secret</b>",
+    ],
+)
+def test_adverts_notices_and_comments_are_left_out(extra):
+    """The pages are made up for the test."""
+    assert html_text.main_text(f"<body><p>One <b>bold</b> word.{extra}</p><p>Two.</p></body>") == "One bold word.\nTwo."
+
+
+def test_comments_in_code_are_text():
+    assert html_text.main_text('<pre><span class="comment"># add</span> a + b</pre>') == "# add a + b"
+
+
+def test_quality_scores_are_shares(spark, folder):
+    scores = [r.score for r in quality_votes.document_quality(spark, folder).collect()]
+    assert scores and all(0 <= score <= 1 for score in scores)
+
+
 def test_templates_of_a_host(spark):
     def paragraphs(page, count):
         return [" ".join(f"page{page}line{i}word{k}" for k in range(12)) for i in range(count)]
@@ -177,6 +203,21 @@ def test_held_out_accuracy(spark, job, label):
     assert found.select(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > 0.9
 
 
+def test_stages_keep_columns_and_pass_on_what_they_keep(spark, folder, tmp_path):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    columns, known = docs.columns, {(r.doc_id, r.text) for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, folder).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        kept = [(r.doc_id, r.text) for r in docs.collect()]
+        assert docs.columns == columns and set(kept) <= known, name
+        if name == "near duplicates":
+            texts = [text.lower() for _, text in kept if text and len(text.split()) > 1]
+            assert len(texts) == len(set(texts)) > 0
+    tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert tokens.count() == docs.count()
+
+
 def test_no_document_is_toxic_without_labels(spark, folder, empty):
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     assert toxicity.drop_toxic(spark, documents, empty).count() == documents.count() > 0

@@ -31,8 +31,9 @@ FURNITURE = frozenset("nav footer aside form dialog".split())
 #: Classes, ids and roles that say the same, with hyphens for underscores.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer menu modal nav navbar navigation newsletter notice popup promo related share sidebar signup "
-    "social sponsored subscribe widget "
+    "disqus footer menu modal nav navbar navigation newsletter notice popup promo related respond share sharing sidebar "
+    "signup social sponsored subscribe widget "
+    "adsbygoogle cookiebanner cookienotice post-comments reader-comments user-comments "
     "main-menu main-nav main-navigation nav-menu page-footer site-footer site-nav site-navigation top-menu".split()
 )
 #: Starts of names that do. Names such as has-sidebar or sidebar-left describe the layout around an article.
@@ -46,6 +47,8 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol option p pre section summary table tbody td "
     "tfoot th thead title tr ul".split()
 )
+#: Elements within a line that are left out if their class says so. Code marks its own comments that way.
+INLINE = frozenset("a b em i ins label small span strong".split())
 #: Elements whose subtrees can be a template. Inside an article only the first group counts: a list or a table there is text.
 BOXES = frozenset(("div", "section", "header"))
 TEMPLATES = BOXES | frozenset(("ul", "ol", "dl", "table", "p", "center"))
@@ -80,17 +83,24 @@ class PageReader(HTMLParser):
         if tag in VOID:
             self._line.append(" " if tag == "br" else "")
             return
-        if tag not in BLOCKS and tag not in UNSEEN:
-            return
         _, _, unseen, inside, _, _ = self._open[-1] if self._open else ("", 0, False, False, "", None)
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+        named = any(name == "hidden" for name, _ in attrs) or any(
+            n in FURNITURE_NAMES or n.startswith(FURNITURE_STARTS) for n in names.replace("_", "-").split()
+        )
+        if tag in INLINE:
+            # Inside a hidden element the others are kept too, so that their ends are not taken for its end.
+            if unseen or (named and all(entry[0] != "pre" for entry in self._open)):
+                self._open.append((tag, len(self.lines), True, inside, names, None))
+            return
+        if tag not in BLOCKS and tag not in UNSEEN:
+            return
         article = tag in ("main", "article")
         self._articles += article
         furniture = tag not in ("html", "body") and not article and (
             tag in FURNITURE
             or (tag == "header" and not inside)
-            or any(name == "hidden" for name, _ in attrs)
-            or any(n in FURNITURE_NAMES or n.startswith(FURNITURE_STARTS) for n in names.replace("_", "-").split())
+            or named
         )
         articles = self._articles if furniture else None
         self._open.append((tag, len(self.lines), unseen or tag in UNSEEN, inside or article, names, articles))

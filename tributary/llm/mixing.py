@@ -222,7 +222,7 @@ def mix_documents(
     return (
         documents.join(takes, mine)
         .withColumn("_mix_order", shuffled)
-        .repartition(shards, "_mix_take.shard")
+        .repartitionById(shards, F.col("_mix_take.shard"))
         .sortWithinPartitions("_mix_take.shard", "_mix_order")
         .drop("_mix_source", "_mix_block", "_mix_take", "_mix_order")
     )

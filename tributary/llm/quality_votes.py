@@ -83,8 +83,8 @@ class Voters:
         for begin in range(0, len(texts) if k else 0, block):
             near = self.project(describe(texts[begin : begin + block])) @ self.vectors.T
             best = np.argpartition(near, -k, axis=1)[:, -k:]
-            votes = np.maximum(np.take_along_axis(near, best, 1), 1e-6) ** 4
-            scores[begin : begin + len(near)] = (votes * self.labels[best]).sum(1) / votes.sum(1)
+            votes = np.maximum(np.take_along_axis(near, best, 1), 1e-6).astype(np.float64) ** 4
+            scores[begin : begin + len(near)] = np.clip((votes * self.labels[best]).sum(1) / votes.sum(1), 0, 1)
         return scores
 
 
