@@ -64,3 +64,11 @@ def test_side_file_broadcast_only_under_the_size_bound(spark):
     refused = broadcast_if_small(lookup, max_bytes=1)
     assert "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString() or "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in refused._jdf.queryExecution().logical().toString().lower()
+
+
+@pytest.mark.parametrize("query", [audit.audit_minute_report, audit.audit_late_log], ids=lambda q: q.__name__)
+def test_watermark_decodes_the_input_once(spark, query):
+    df = query(spark, data_dir("sf0.001"))
+    df.collect()
+    final = plan(df).split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
