@@ -41,6 +41,12 @@ def test_long_fields_and_far_times_roll_over(spark):
     assert got == [253402300800000, ms_of(spark, "2026-03-02 00:00:00"), (days + september) * 86_400_000, 123456789012000, ms_of(spark, "2024-02-29 00:00:00")]
 
 
+def test_times_written_in_full_follow_the_same_rules(spark):
+    got = epoch(spark, ["2026-02-28 23:59:59", "2026-02-28 24:00:00", "2026-02-29 00:00:00", "2026-03-01 00:00:00\n", "1969-12-31 23:59:59", "0000-03-01 00:00:00", "1500-03-01 00:00:00"])
+    march = ms_of(spark, "2026-03-01 00:00:00")
+    assert got == [march - 1000, march, march, march, -1000, -719468 * 86_400_000, -171605 * 86_400_000]
+
+
 def test_format_epoch_ms(spark):
     df = spark.createDataFrame([(-1,), (0,), (1772431258123,), (253402300800000,)], "ms bigint")
     rows = df.select(format_epoch_ms(F.col("ms")), format_epoch_ms(F.col("ms"), False)).collect()
