@@ -1,11 +1,14 @@
 """Corpus jobs on small tables made up for the test, against plain versions of the same rules."""
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -134,6 +137,40 @@ def test_search_equals_scoring_all(spark, folder):
     assert len(few) == 27 and few == {at: whole[at] for at in few}
 
 
+def test_search_equals_plain_bm25(monkeypatch):
+    """Two shards with common and rare words and many copies; only few documents are scored in full."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(rng.choices(words, [1 / (i + 1) for i in range(400)], k=rng.randint(1, 60))) for _ in range(900)]
+    texts += [texts[7]] * 300
+    found = list(text_search.term_counts(pa.array(texts)))
+    mean = sum(length for _, _, length in found) / len(found)
+    held = Counter(term for terms, _, _ in found for term in terms.tolist())
+    idf = {term: math.log1p((len(found) - n + 0.5) / (n + 0.5)) for term, n in held.items()}
+    queries = [found[i][0] for i in range(0, 900, 7)]
+    starts = np.append(0, np.cumsum([len(terms) for terms in queries]))
+    terms = np.concatenate(queries)
+    factors = np.array([idf[term] for term in terms.tolist()])
+
+    scored = []
+    merge = text_search.Shard.merge
+    monkeypatch.setattr(text_search.Shard, "merge", lambda shard, docs, *rest: (scored.append(len(docs)), merge(shard, docs, *rest))[1])
+    best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+    for ids in (range(0, 500), range(500, 1200)):
+        shard = text_search.Shard(text_search.build_shard(list(ids), [found[i] for i in ids]), mean)
+        text_search.search_shard(shard, shard.find(terms), factors, starts, 10, best)
+    assert max(scored) < 60
+
+    for query, (ids, scores) in zip(queries, best, strict=True):
+        asked, want = set(query.tolist()), []
+        for i, (own, counts, length) in enumerate(found):
+            norm = 1.2 * (0.25 + 0.75 * length / mean)
+            score = sum(idf[t] * n * 2.2 / (n + norm) for t, n in zip(own.tolist(), counts.tolist(), strict=True) if t in asked)
+            want.append((-round(score, 6), i))
+        want = sorted(w for w in want if w[0] < 0)[:10]
+        assert ids.tolist() == [i for _, i in want] and scores == pytest.approx([-s for s, _ in want], abs=1e-5)
+
+
 def test_language_model_shares_sum_to_one(spark, folder):
     got = language_model.document_log_probabilities(spark, folder).collect()
     assert len(got) == len(rows()) and all(r.score < 0 and r.n_known <= r.n_tokens for r in got)

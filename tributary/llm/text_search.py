@@ -2,15 +2,16 @@
 
 Tasks index the documents they read as shards of their own. In a shard,
 documents with the same leading word lie together and form blocks, and the
-index holds the largest term weight of each term in each block. A search visits
-blocks in the order of their upper bounds and stops at the first that cannot
-reach the k-th best score, so what it skips cannot change the result. Shards
+index holds the largest weight of each common term in each block. A search leaves
+out blocks, then documents, whose upper bounds cannot reach the k-th best score,
+so what it skips cannot change the result. Similar queries go together. Shards
 score with the statistics of the whole corpus, which makes merging them exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,13 @@ K1, B = 1.2, 0.75
 BLOCK = 32
 SHARD_TOKENS = 3_000_000
 QUERY_TERMS = 1_000_000
+#: A term is common in a shard if more than one in this many documents has it.
+COMMON = 16
+#: Queries searched together, and the postings and documents they may touch in a shard.
+GROUP = 64
+GROUP_WORK = 4_000_000
 
-INDEX = "ids binary, lengths binary, terms binary, starts binary, docs binary, counts binary"
+INDEX = "ids binary, lengths binary, terms binary, starts binary, docs binary, counts binary, copies binary"
 
 
 def term_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -44,6 +50,12 @@ def build_shard(ids: list[int], found: list[tuple[np.ndarray, np.ndarray, int]])
     counts = np.concatenate([found[i][1] for i in order])
     docs = np.repeat(np.arange(len(order), dtype=np.int32), [len(found[i][0]) for i in order])
     by_term = np.argsort(terms, kind="stable")
+    # How many documents with smaller ids have the same words as often.
+    seen: dict[bytes, int] = {}
+    copies = np.zeros(len(ids), np.int32)
+    for i in sorted(range(len(ids)), key=ids.__getitem__):
+        content = blake2b(found[i][0].tobytes() + found[i][1].tobytes(), digest_size=16).digest()
+        copies[i] = seen[content] = seen.get(content, -1) + 1
     distinct, starts = np.unique(terms[by_term], return_index=True)
     return {
         "ids": np.array([ids[i] for i in order], np.int64).tobytes(),
@@ -52,6 +64,7 @@ def build_shard(ids: list[int], found: list[tuple[np.ndarray, np.ndarray, int]])
         "starts": np.append(starts, len(terms)).astype(np.int64).tobytes(),
         "docs": docs[by_term].tobytes(),
         "counts": np.minimum(counts[by_term], 2**31 - 1).astype(np.int32).tobytes(),
+        "copies": copies[order].tobytes(),
     }
 
 
@@ -75,54 +88,117 @@ def build_index(documents: DataFrame) -> DataFrame:
 
 
 class Shard:
-    """A shard ready for searches: postings with their term weights, and entries per term and block."""
+    """A shard ready for searches.
+
+    The terms of a query are split at a pivot. Rare terms are looked up in their
+    postings. Common ones only count with their block maxima at first; blocks that
+    cannot reach the k-th best score even so are left out.
+    """
 
     def __init__(self, row: dict[str, bytes], mean_length: float) -> None:
         def read(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(row[name], kind)
 
-        self.ids, self.terms, self.docs = read("ids", np.int64), read("terms", np.uint64), read("docs", np.int32)
+        self.ids, self.terms, self.starts = read("ids", np.int64), read("terms", np.uint64), read("starts", np.int64)
+        self.docs, self.copies = read("docs", np.int32), read("copies", np.int32)
         norm = K1 * (1 - B + B * read("lengths", np.int64) / mean_length)
         counts = read("counts", np.int32)
         self.weights = counts * (K1 + 1) / (counts + norm[self.docs])
-        starts = read("starts", np.int64)
-        term = np.repeat(np.arange(len(self.terms)), np.diff(starts))
-        block = self.docs // BLOCK
-        new = np.ones(len(block), bool)
-        new[1:] = (block[1:] != block[:-1]) | (term[1:] != term[:-1])
-        self.entries = np.append(np.flatnonzero(new), len(block))
-        self.entry_block = block[self.entries[:-1]]
-        self.entry_most = np.maximum.reduceat(self.weights, self.entries[:-1]) if len(block) else self.weights
-        self.term_entries = np.searchsorted(self.entries, starts)
-
-    def search(
-        self, terms: np.ndarray, idf: np.ndarray, k: int, best_ids: np.ndarray, best: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents here and among those found before, ties by id."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(0, len(self.terms) - 1))
-        here = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, idf = at[here], idf[here]
-        entries, repeats = _ranges(self.term_entries[at], self.term_entries[at + 1])
-        factor = np.repeat(idf, repeats)
-        blocks = self.entry_block[entries]
-        bound = np.bincount(blocks, self.entry_most[entries] * factor, len(self.ids) // BLOCK + 1)
-        order = np.argsort(-bound, kind="stable")
-        order = order[bound[order] > 0]
-        begin, size = 0, 4
-        while begin < len(order) and (len(best) < k or bound[order[begin]] >= best[-1] - 1e-9):
-            chosen = np.zeros(len(bound), bool)
-            chosen[order[begin : begin + size]] = True
-            mine = chosen[blocks]
-            postings, lengths = _ranges(self.entries[entries[mine]], self.entries[entries[mine] + 1])
-            scores = np.bincount(self.docs[postings], self.weights[postings] * np.repeat(factor[mine], lengths), len(self.ids))
-            hits = np.flatnonzero(scores)
-            if len(hits) > k:
-                hits = hits[scores[hits] >= np.partition(scores[hits], -k)[-k] - 1e-9]
-            best_ids, best = np.append(best_ids, self.ids[hits]), np.append(best, scores[hits])
-            first = np.lexsort((best_ids, -np.round(best, 6)))[:k]
-            best_ids, best = best_ids[first], best[first]
-            begin, size = begin + size, size * 2
-        return best_ids, best
+        sizes = np.diff(self.starts)
+        by_doc = np.argsort(self.docs.astype(np.uint16) if len(self.ids) <= 1 << 16 else self.docs, kind="stable")
+        self.doc_terms = np.repeat(np.arange(len(self.terms), dtype=np.int32), sizes)[by_doc]
+        self.doc_weights = self.weights[by_doc]
+        self.doc_starts = np.append(0, np.cumsum(np.bincount(self.docs, minlength=len(self.ids))))
+        common = np.flatnonzero(sizes * COMMON > len(self.ids))
+        self.common = np.full(len(self.terms), -1, np.int32)
+        self.common[common] = np.arange(len(common))
+        blocks = -(-len(self.ids) // BLOCK)
+        self.table = np.zeros((blocks * BLOCK, len(common)), np.float32)
+        postings, lengths = _ranges(self.starts[common], self.starts[common + 1])
+        self.table[self.docs[postings], np.repeat(np.arange(len(common)), lengths)] = self.weights[postings]
+        self.table = self.table.reshape(blocks, BLOCK, len(common))
+        self.most = self.table.max(1)
+        # Rounding in 32 bits cannot change a sum by a larger share than this.
+        self.slack = 1 + (len(common) + 8) * 2.0**-22
+        self.factors = np.zeros(len(self.terms))
+
+    def find(self, terms: np.ndarray) -> np.ndarray:
+        """The place of each term here, -1 for none."""
+        if not len(self.terms):
+            return np.full(len(terms), -1)
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        return np.where(self.terms[at] == terms, at, -1)
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int, best: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Merge the documents here into ``best``: ids and scores of the k best for each query, ties by id.
+
+        A query is the places of its terms in ascending order, and their factors.
+        """
+        at, factors = (np.concatenate(part) for part in zip(*queries, strict=True))
+        query = np.repeat(np.arange(len(queries)), [len(own) for own, _ in queries])
+        column = self.common[at]
+        asked = np.zeros((len(queries), self.most.shape[1]), np.float32)
+        asked[query[column >= 0], column[column >= 0]] = factors[column >= 0]
+        at, factors, query = at[column < 0], factors[column < 0], query[column < 0]
+        postings, lengths = _ranges(self.starts[at], self.starts[at + 1])
+        width = len(self.most) * BLOCK
+        gains = self.weights[postings] * np.repeat(factors, lengths)
+        scores = np.bincount(np.repeat(query * width, lengths) + self.docs[postings], gains, len(queries) * width)
+        scores = scores.reshape(len(queries), -1, BLOCK)
+
+        least = np.array([max(own[-1] - 1e-6, 1e-12) if len(own) >= k else 1e-12 for _, own in best])
+        bound = (scores.max(2) + asked @ self.most.T) * self.slack
+        visited = np.flatnonzero((bound >= least[:, None]).any(0))
+        table = self.table if len(visited) == len(self.table) else self.table[visited]
+        scores = scores[:, visited].reshape(len(queries), -1) + asked @ table.reshape(-1, table.shape[2]).T
+        scores *= self.slack
+        docs = (visited[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        for i, (at, factors) in enumerate(queries):
+            left = np.flatnonzero(scores[i] >= least[i])
+            # Copies of k documents with smaller ids cannot be among the k best.
+            left = left[self.copies[docs[left]] < k]
+            if len(left) > k:
+                near = scores[i, left]
+                left = left[near * self.slack**2 >= np.partition(near, -k)[-k] - 1e-6]
+            if len(left):
+                self.factors[at] = factors
+                best[i] = self.merge(docs[left], k, *best[i])
+                self.factors[at] = 0
+
+    def merge(self, docs: np.ndarray, k: int, best_ids: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Score some documents in full and keep the k best."""
+        postings, lengths = _ranges(self.doc_starts[docs], self.doc_starts[docs + 1])
+        gains = self.doc_weights[postings] * self.factors[self.doc_terms[postings]]
+        best_ids = np.append(best_ids, self.ids[docs])
+        best = np.append(best, np.bincount(np.repeat(np.arange(len(docs)), lengths), gains, len(docs)))
+        first = np.lexsort((best_ids, -np.round(best, 6)))[:k]
+        return best_ids[first], best[first]
+
+
+def search_shard(
+    shard: Shard, at: np.ndarray, idf: np.ndarray, starts: np.ndarray, k: int, best: list[tuple[np.ndarray, np.ndarray]]
+) -> None:
+    """Search a shard for many queries, a group of similar ones at a time, so that they leave out the same blocks."""
+    sizes = np.append(np.diff(shard.starts), 0)[at]
+    work = np.add.reduceat(sizes, starts[:-1]) + len(shard.ids)
+    groups, load = [], 0
+    # The lowest factor is that of the most frequent term.
+    for i in np.argsort(np.minimum.reduceat(idf, starts[:-1]), kind="stable").tolist():
+        if not groups or len(groups[-1]) == GROUP or load + work[i] > GROUP_WORK:
+            groups.append([])
+            load = 0
+        groups[-1].append(i)
+        load += work[i]
+    for group in groups:
+        queries = []
+        for i in group:
+            own = slice(starts[i], starts[i + 1])
+            here = at[own] >= 0
+            queries.append((at[own][here], idf[own][here]))
+        found = [best[i] for i in group]
+        shard.search(queries, k, found)
+        for i, own in zip(group, found, strict=True):
+            best[i] = own
 
 
 def _ranges(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,12 +265,13 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
         def look_up(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             names, starts, terms, idf = sent.value
+            wanted, place = np.unique(terms, return_inverse=True)
             best = [(np.zeros(0, np.int64), np.zeros(0))] * len(names)
             for batch in batches:
                 for row in batch.to_pylist():
                     shard = Shard(row, mean_length)
-                    for i, (begin, end) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
-                        best[i] = shard.search(terms[begin:end], idf[begin:end], k, *best[i])
+                    if len(names):
+                        search_shard(shard, shard.find(wanted)[place], idf, starts, k, best)
             if len(names):
                 yield pa.record_batch(
                     {
