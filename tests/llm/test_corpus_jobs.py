@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -129,6 +130,19 @@ def test_damaged_block_is_noticed():
         range_coder.decode_ids(bytes(coded))
 
 
+def test_coding_needs_little_memory():
+    """Blocks of different lengths read back whole, within 24 bytes for each id."""
+    ids = (np.random.default_rng(1).zipf(1.3, range_coder.BLOCK * 128 - 900) % 49_000).astype("<u2")
+    tracemalloc.start()
+    coded = range_coder.encode_ids(ids)
+    assert tracemalloc.get_traced_memory()[1] < 24 * len(ids)
+    tracemalloc.reset_peak()
+    back = range_coder.decode_ids(coded)
+    assert tracemalloc.get_traced_memory()[1] < 24 * len(ids)
+    tracemalloc.stop()
+    assert (back == ids).all()
+
+
 def test_search_equals_scoring_all(spark, folder):
     documents = spark.read.parquet(f"{folder}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
     index = text_search.build_index(documents).checkpoint()

@@ -142,6 +142,7 @@ def _encode_lanes(ids: np.ndarray) -> list[bytes]:
     model, interval = _Model(lanes), _Interval(lanes)
     words, size = np.zeros((lanes, ids.shape[1] * 2 + 4), np.uint32), np.zeros(lanes, np.int64)
     for own in np.ascontiguousarray(ids.T):
+        own = own.astype(np.int64)
         model.predict()
         interval.narrow(*model.place(own))
         while len(ready := interval.settled()):
@@ -157,22 +158,24 @@ def _encode_lanes(ids: np.ndarray) -> list[bytes]:
 def _decode_lanes(coded: list[bytes], longest: int) -> np.ndarray:
     """The first ``longest`` ids of some blocks; what follows the end of a shorter one has no meaning."""
     lanes = len(coded)
-    words = np.zeros((lanes, max(max(map(len, coded)) // 4, longest * 2) + 4), np.uint64)
+    # Blocks that have ended go on reading the zeros behind the longest one.
+    words = np.zeros((lanes, max(map(len, coded)) // 4 + 4), np.uint32)
     for lane, block in enumerate(coded):
         words[lane, : len(block) // 4] = np.frombuffer(block, "<u4")
     model, interval = _Model(lanes), _Interval(lanes)
-    code, size = words[:, 0] << HALF | words[:, 1], np.full(lanes, 2)
-    ids = np.zeros((longest, lanes), np.int64)
+    code, size = words[:, 0].astype(np.uint64) << HALF | words[:, 1], np.full(lanes, 2)
+    ids = np.zeros((longest, lanes), np.uint16)
     for at in range(longest):
         model.predict()
         target = (code - interval.low) // (interval.width >> np.uint64(24))
-        ids[at] = model.find(np.minimum(target, np.uint64(TOTAL - 1)).astype(np.int64))
-        interval.narrow(*model.place(ids[at]))
+        own = model.find(np.minimum(target, np.uint64(TOTAL - 1)).astype(np.int64))
+        ids[at] = own
+        interval.narrow(*model.place(own))
         while len(ready := interval.settled()):
             code[ready] = code[ready] << HALF | words[ready, size[ready]]
-            size[ready] += 1
+            size[ready] = np.minimum(size[ready] + 1, words.shape[1] - 1)
             interval.shift(ready)
-        model.learn(ids[at])
+        model.learn(own)
     return ids.T
 
 
@@ -180,7 +183,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     """Ids below 65,536 as coded blocks, each behind its number of ids, checksum and length."""
     out = []
     for begin in range(0, len(ids), BLOCK * LANES):
-        part = ids[begin : begin + BLOCK * LANES].astype(np.int64)
+        part = ids[begin : begin + BLOCK * LANES].astype(np.uint16)
         lanes = -(-len(part) // BLOCK)
         # The last block is filled up with its last id, which costs next to nothing.
         rows = np.pad(part, (0, lanes * BLOCK - len(part)), "edge").reshape(lanes, BLOCK)[:, : len(part)]
