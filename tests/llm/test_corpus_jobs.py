@@ -143,6 +143,29 @@ def test_coding_needs_little_memory():
     assert (back == ids).all()
 
 
+def test_coding_many_ids_needs_16_bytes_for_each():
+    ids = (np.random.default_rng(2).zipf(1.3, 1_500_000) % 49_000).astype("<u2")
+    tracemalloc.start()
+    coded = range_coder.encode_ids(ids)
+    assert tracemalloc.get_traced_memory()[1] < 16 * len(ids)
+    tracemalloc.stop()
+    assert (range_coder.decode_ids(coded) == ids).all()
+
+
+def test_pieces_are_tokenised_like_whole_texts():
+    """Short texts of letters, marks and special tokens, made up for the test."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    rng = random.Random(3)
+    parts = [*"aAbs tL'1.,_-<|$\n\t\x1c\x85éÉİſḰςΣ中٣ß\u0338\u0301\u1100\u1161", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "The "]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(5000))]
+    ids, sizes = token_files.ChunkTokenizer(definition).encode(pa.array(texts))
+    plain = Tokenizer.from_str(definition).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])] == [own.ids for own in plain]
+
+
 def test_search_equals_scoring_all(spark, folder):
     documents = spark.read.parquet(f"{folder}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
     index = text_search.build_index(documents).checkpoint()
